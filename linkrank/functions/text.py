@@ -91,7 +91,7 @@ def java_double(text: Column) -> Column:
     """Parse Java double text; null when it is not one."""
     return F.when(
         text.rlike(JAVA_DOUBLE_PATTERN),
-        F.try_cast(F.regexp_replace(text, r"[fFdD][\x00-\x20]*$", ""), "double"),
+        F.regexp_replace(text, r"[fFdD][\x00-\x20]*$", "").try_cast("double"),
     )
 
 
