@@ -154,13 +154,13 @@ class RankGraph:
         return new
 
     def _cut(self, state: DataFrame, k: int) -> DataFrame:
-        if self.checkpoint_every and k % self.checkpoint_every == 0:
+        # With per-graph update counts a step reads its input twice (graphs
+        # still updating and graphs already done), so the lineage is cut after
+        # every update; otherwise it grows linearly and is cut periodically.
+        every = 1 if self.per_graph_iterations else self.checkpoint_every
+        if every and k % every == 0 and k < self.max_iterations:
             session.checkpoint_dir(state.sparkSession)
             return state.checkpoint(eager=True)
-        if self.per_graph_iterations:
-            cached = state.persist(StorageLevel.MEMORY_AND_DISK)
-            self._cached.append(cached)
-            return cached
         return state
 
     def history(self, iterations: int | None = None) -> list[DataFrame]:
