@@ -79,6 +79,51 @@ def line_kind(line: Column) -> Column:
     )
 
 
+def has_bom(value: Column, line_no: Column) -> Column:
+    """A byte-order mark to drop: at the start of line 1 (or of any unnumbered line)."""
+    return value.startswith(BOM) & (line_no.isNull() | (line_no == 1))
+
+
+def raw_line_kind(value: Column, line_no: Column) -> Column:
+    """:func:`line_kind` of the cleaned line, computed from the raw value.
+
+    Removing a leading byte-order mark or one trailing CR never changes the
+    tab count, so each test reads the raw text with small expressions that
+    stay cheap when the optimizer copies them into pushed-down filters.
+    """
+    bom = has_bom(value, line_no)
+    cr = value.endswith("\r")
+    size = F.length(value) - bom.cast("int") - cr.cast("int")
+    first_char = F.when(bom, F.substr(value, F.lit(2), F.lit(1))).otherwise(
+        F.substr(value, F.lit(1), F.lit(1))
+    )
+    tabs = F.size(F.split(value, "\t", -1)) - 1
+    head = F.substring_index(value, "\t", 1)
+    tail = F.substring_index(value, "\t", -1)
+    empty_head = (head == "") | (bom & (head == BOM))
+    empty_tail = (tail == "") | (tail == "\r")
+    return (
+        F.when(size <= 0, F.lit("blank"))
+        .when(first_char == "#", F.lit("comment"))
+        .when(tabs == 0, F.lit("no_tab"))
+        .when(tabs >= 2, F.lit("extra_field"))
+        .when(empty_head | empty_tail, F.lit("empty_id"))
+        .otherwise(F.lit("valid"))
+    )
+
+
+def raw_source(value: Column, line_no: Column) -> Column:
+    """Text before the tab, without a byte-order mark to drop."""
+    head = F.substring_index(value, "\t", 1)
+    return F.when(has_bom(value, line_no), F.substr(head, F.lit(2))).otherwise(head)
+
+
+def raw_target(value: Column) -> Column:
+    """Text after the first tab, without one trailing CR."""
+    tail = F.substr(value, F.instr(value, "\t") + 1)
+    return F.when(tail.endswith("\r"), F.substr(tail, F.lit(1), F.length(tail) - 1)).otherwise(tail)
+
+
 def first_field(line: Column) -> Column:
     return F.substring_index(line, "\t", 1)
 

@@ -163,16 +163,27 @@ class RankGraph:
             return state.checkpoint(eager=True)
         return state
 
-    def history(self, iterations: int | None = None) -> list[DataFrame]:
-        """States for iterations 0..K: ``keys, node, rank, d, k_max``."""
+    def history(self, iterations: int | None = None, *, keep: bool = False) -> list[DataFrame]:
+        """States for iterations 0..K: ``keys, node, rank, d, k_max``.
+
+        With ``keep`` every state is cached and materialised as it is made,
+        for callers that read all of them (deltas, histories, snapshots).
+        """
         total = self.max_iterations if iterations is None else iterations
-        states = [self.initial]
-        state = self.initial
+        state = self._materialise(self.initial) if keep else self.initial
+        states = [state]
         for k in range(1, total + 1):
-            state = self._cut(self.step(state, k), k)
+            state = self.step(state, k)
+            state = self._materialise(state) if keep else self._cut(state, k)
             states.append(state)
         return states
 
+    def _materialise(self, state: DataFrame) -> DataFrame:
+        # A reliable checkpoint replaces the lineage by a scan of the written
+        # state, so later plans stay small and survive executor loss.
+        session.checkpoint_dir(state.sparkSession)
+        return state.checkpoint(eager=True)
+
     def ranks(self, iterations: int | None = None) -> DataFrame:
         """Final state after the (per-graph) update count."""
         return self.history(iterations)[-1]
@@ -219,7 +230,13 @@ def prepare(
     out-edges that no edge mentions.
     """
     keys = list(keys)
-    pairs = edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+    # Distinct pairs with their copy count feed every static table: computed
+    # once (one shuffle of the edges, with map-side partial counts) and kept.
+    pairs = (
+        edges.groupBy(*keys, "src", "dst")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     degrees = pairs.groupBy(*keys, "src").agg(
         F.sum("copies").alias("out_degree"), F.count(F.lit(1)).alias("targets")
     )
@@ -354,7 +371,7 @@ def rank_history(
 ) -> DataFrame:
     """Every node's rank at every iteration 0..K: ``keys..., iteration, node, rank``."""
     graph = prepare(edges, keys=keys, damping=damping, iterations=iterations, **options)
-    states = graph.history()
+    states = graph.history(keep=True)
     out = None
     for k, state in enumerate(states):
         part = state.select(*keys, F.lit(k).alias("iteration"), "node", "rank")

@@ -58,10 +58,12 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Keep each ``(path, line_no)`` once; rows without a line number all stay."""
-    numbered = lines.filter(F.col("line_no").isNotNull()).dropDuplicates(
-        ["path", "line_no"]
-    )
+    """Keep each ``(path, line_no)`` once; rows without a line number all stay.
+
+    Copies of a line are identical rows, so a distinct over the row (a hash
+    aggregate with map-side combining) removes them.
+    """
+    numbered = lines.filter(F.col("line_no").isNotNull()).distinct()
     unnumbered = lines.filter(F.col("line_no").isNull())
     return numbered.unionByName(unnumbered)
 
@@ -75,33 +77,30 @@ def classify_lines(
 ) -> DataFrame:
     """Tag each line with its kind and, for valid lines, its two ids.
 
-    Adds ``line`` (the cleaned text), ``kind`` and ``src``/``dst``.  ``kind``
-    is one of ``blank``, ``comment``, ``no_tab``, ``extra_field``,
-    ``empty_id``, ``comma_id`` (only with ``reject_commas``: an id the
-    snapshot text format cannot hold) or ``valid``.
+    Adds ``kind`` and ``src``/``dst``.  ``kind`` is one of ``blank``,
+    ``comment``, ``no_tab``, ``extra_field``, ``empty_id``, ``comma_id``
+    (only with ``reject_commas``: an id the snapshot text format cannot hold)
+    or ``valid``.
     """
     if skip_hidden:
         lines = lines.filter(~text.is_hidden_file(F.col("path")))
     if deduplicate:
         lines = distinct_lines(lines)
-    cleaned = F.when(
-        F.col("line_no").isNull(), text.strip_line_any(F.col("value"))
-    ).otherwise(text.strip_line(F.col("value"), F.col("line_no")))
-    out = lines.withColumn("line", cleaned).withColumn("kind", text.line_kind(F.col("line")))
-    src = text.first_field(F.col("line"))
-    dst = text.after_first_tab(F.col("line"))
-    if reject_commas:
-        has_comma = F.contains(src, F.lit(",")) | F.contains(dst, F.lit(","))
-        out = out.withColumn(
-            "kind",
-            F.when((F.col("kind") == "valid") & has_comma, F.lit("comma_id")).otherwise(
-                F.col("kind")
-            ),
-        )
+    value, line_no = F.col("value"), F.col("line_no")
+    out = lines.withColumn("kind", text.raw_line_kind(value, line_no))
     is_valid = F.col("kind") == "valid"
-    return out.withColumn("src", F.when(is_valid, src)).withColumn(
-        "dst", F.when(is_valid, dst)
+    out = out.withColumn("src", F.when(is_valid, text.raw_source(value, line_no))).withColumn(
+        "dst", F.when(is_valid, text.raw_target(value))
     )
+    if reject_commas:
+        has_comma = F.contains(F.col("src"), F.lit(",")) | F.contains(F.col("dst"), F.lit(","))
+        comma = is_valid & has_comma
+        out = (
+            out.withColumn("kind", F.when(comma, F.lit("comma_id")).otherwise(F.col("kind")))
+            .withColumn("src", F.when(~comma, F.col("src")))
+            .withColumn("dst", F.when(~comma, F.col("dst")))
+        )
+    return out
 
 
 def valid_edge_lines(lines: DataFrame, *, reject_commas: bool = False) -> DataFrame:
