@@ -1,14 +1,15 @@
 """Unicode folding of node ids, for spotting ids that only look different.
 
-Spark has no built-in NFKC normalisation, so this one step is an Arrow-batched
-pandas UDF; it only runs over distinct ids.
+Spark has no built-in NFKC normalisation, so these steps are Arrow-batched
+pandas UDFs; they only run over distinct ids or link targets.  The UDFs are
+built when called so they travel to the workers whole, without the workers
+importing this package.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
@@ -21,27 +22,25 @@ def fold_text(s: str | None) -> str | None:
     return unicodedata.normalize("NFKC", s).casefold().strip()
 
 
-@F.pandas_udf(StringType())
-def _fold(values: pd.Series) -> pd.Series:
-    return values.map(fold_text)
-
-
 def folded(c: Column) -> Column:
     """Column form of :func:`fold_text`."""
-    return _fold(c)
 
+    def fold(values):
+        import unicodedata as ud
 
-def is_nfc(s: str | None) -> bool | None:
-    if s is None:
-        return None
-    return unicodedata.is_normalized("NFC", s)
-
+        return values.map(
+            lambda s: None if s is None else ud.normalize("NFKC", s).casefold().strip()
+        )
 
-@F.pandas_udf(BooleanType())
-def _is_nfc(values: pd.Series) -> pd.Series:
-    return values.map(is_nfc)
+    return F.pandas_udf(fold, StringType())(c)
 
 
 def nfc_normalized(c: Column) -> Column:
-    """True when the text is already in NFC form."""
-    return _is_nfc(c)
+    """True when the text is already in NFC form (null for null)."""
+
+    def check(values):
+        import unicodedata as ud
+
+        return values.map(lambda s: None if s is None else ud.is_normalized("NFC", s))
+
+    return F.pandas_udf(check, BooleanType())(c)

@@ -105,14 +105,14 @@ class RankGraph:
     _cached: list[DataFrame] = field(default_factory=list)
 
     def step(self, state: DataFrame, k: int) -> DataFrame:
-        """Update ``k`` (1-based) applied to ``state``."""
+        """Update ``k`` (1-based) applied to ``state``.
+
+        The state is read once.  With per-graph update counts, graphs already
+        past their count keep their rank: only their zero-weight self-link
+        share survives the join, carrying the old rank through unchanged.
+        """
         keys = self.keys
-        if self.per_graph_iterations:
-            active = state.filter(F.col("k_max") >= k)
-            done = state.filter(F.col("k_max") < k)
-        else:
-            active, done = state, None
-        senders = active.select(*keys, F.col("node").alias("src"), "rank", "d", "k_max")
+        senders = state.select(*keys, F.col("node").alias("src"), "rank", "d", "k_max")
         if self.broadcast:
             sent = self.links.join(F.broadcast(senders), on=[*keys, "src"])
         else:
@@ -125,39 +125,36 @@ class RankGraph:
             )
             fanned = fanned.withColumn("b", F.explode(buckets)).drop("nb")
             sent = fanned.join(self.links, on=[*keys, "src", "b"])
+        active = F.col("k_max") >= k
+        own = F.col("w") == 0
+        if self.per_graph_iterations:
+            sent = sent.filter(active | own)
         shares = sent.select(
             *keys,
             F.col("dst").alias("node"),
-            F.when(F.col("w") == 0, F.lit(0.0))
-            .otherwise(F.col("rank") * F.col("w"))
-            .alias("share"),
+            F.when(own, F.lit(0.0)).otherwise(F.col("rank") * F.col("w")).alias("share"),
+            F.when(own, F.col("rank")).alias("own"),
             "d",
             "k_max",
         )
-        new = (
-            shares.groupBy(*keys, "node")
-            .agg(
-                F.sum("share").alias("received"),
-                F.max("d").alias("d"),
-                F.max("k_max").alias("k_max"),
-            )
-            .select(
-                *keys,
-                "node",
-                (F.col("d") * F.col("received") + (F.lit(1.0) - F.col("d"))).alias("rank"),
-                "d",
-                "k_max",
-            )
+        agg = shares.groupBy(*keys, "node").agg(
+            F.sum("share").alias("received"),
+            F.max("own").alias("own"),
+            F.max("d").alias("d"),
+            F.max("k_max").alias("k_max"),
         )
-        if done is not None:
-            new = new.unionByName(done)
-        return new
+        updated = F.col("d") * F.col("received") + (F.lit(1.0) - F.col("d"))
+        if self.per_graph_iterations:
+            agg = agg.filter(active | F.col("own").isNotNull())
+            rank = F.when(active, updated).otherwise(F.col("own"))
+        else:
+            rank = updated
+        return agg.select(*keys, "node", rank.alias("rank"), "d", "k_max")
 
     def _cut(self, state: DataFrame, k: int) -> DataFrame:
-        # With per-graph update counts a step reads its input twice (graphs
-        # still updating and graphs already done), so the lineage is cut after
-        # every update; otherwise it grows linearly and is cut periodically.
-        every = 1 if self.per_graph_iterations else self.checkpoint_every
+        # Each update reads the state once, so the plan grows linearly; it is
+        # cut with a reliable checkpoint every few updates.
+        every = self.checkpoint_every
         if every and k % every == 0 and k < self.max_iterations:
             session.checkpoint_dir(state.sparkSession)
             return state.checkpoint(eager=True)
@@ -385,22 +382,29 @@ def rank_until_converged(
     *,
     tolerance: float = 1e-8,
     max_iterations: int = 500,
+    check_every: int = 5,
     **options,
 ) -> tuple[DataFrame, int]:
     """Update until the largest relative change drops below ``tolerance``.
 
-    Returns the final ``node, rank`` and the number of updates run.  Each
-    update is checkpointed, and the change is one scalar per update.
+    Returns the final ``node, rank`` and the number of updates run.  Updates
+    run ``check_every`` at a time; the last two states of each stride are
+    checkpointed and compared, one scalar per stride.
     """
     graph = prepare(edges, damping=damping, iterations=max_iterations, checkpoint_every=0, **options)
     session.checkpoint_dir(edges.sparkSession)
     state = graph.initial.checkpoint(eager=True)
     used = 0
-    for k in range(1, max_iterations + 1):
-        new = graph.step(state, k).checkpoint(eager=True)
+    while used < max_iterations:
+        stride = min(check_every, max_iterations - used)
+        for k in range(used + 1, used + stride):
+            state = graph.step(state, k)
+        prev = state.checkpoint(eager=True) if stride > 1 else state
+        new = graph.step(prev, used + stride).checkpoint(eager=True)
+        used += stride
         change = (
             new.alias("n")
-            .join(state.alias("o"), on="node", how="left")
+            .join(prev.alias("o"), on="node", how="left")
             .select(
                 (
                     F.abs(F.col("n.rank") - F.coalesce(F.col("o.rank"), F.lit(0.0)))
@@ -411,7 +415,6 @@ def rank_until_converged(
             .first()[0]
         )
         state = new
-        used = k
-        if change is not None and change <= tolerance and k >= 2:
+        if change is not None and change <= tolerance and used >= 2:
             break
     return state.select("node", "rank"), used

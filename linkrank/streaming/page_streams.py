@@ -16,11 +16,17 @@ HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 
 
-def link_stream(spark: SparkSession, landing: str) -> DataFrame:
-    return common.file_stream(spark, landing, common.PAGE_LINK_SCHEMA)
+def link_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    return common.file_stream(spark, landing, common.PAGE_LINK_SCHEMA, files_per_batch)
 
 
-def stream_current_links(spark: SparkSession, landing: str, state_root: str) -> DataFrame:
+def stream_current_links(
+    spark: SparkSession,
+    landing: str,
+    state_root: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Upsert arriving links so each page keeps the links of its latest fetch.
 
     Every batch writes a new version of the current-links table from the
@@ -35,14 +41,23 @@ def stream_current_links(spark: SparkSession, landing: str, state_root: str) ->
         merged = merge_current_links(previous, fresh)
         common.write_version(merged, table, batch_id)
 
-    common.run_until_caught_up(link_stream(spark, landing), f"{state_root}/_checkpoint", handle)
+    with common.shuffle_partitions(spark, state_partitions):
+        common.run_until_caught_up(
+            link_stream(spark, landing, files_per_batch), f"{state_root}/_checkpoint", handle
+        )
     current = common.latest_version(spark, table)
     if current is None:
         return spark.createDataFrame([], "link_id long, src string, dst string, crawled timestamp")
     return current.select("link_id", "src", "dst", "crawled")
 
 
-def stream_site_daily_links(spark: SparkSession, landing: str, state_root: str) -> DataFrame:
+def stream_site_daily_links(
+    spark: SparkSession,
+    landing: str,
+    state_root: str,
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Accepted and late rows per site and crawl day, with a one-day watermark.
 
     Rows are taken in ingestion order (ties by ``link_id``); the watermark a
@@ -81,7 +96,10 @@ def stream_site_daily_links(spark: SparkSession, landing: str, state_root: str)
         )
         decided.unpersist()
 
-    common.run_until_caught_up(link_stream(spark, landing), f"{state_root}/_checkpoint", handle)
+    with common.shuffle_partitions(spark, state_partitions):
+        common.run_until_caught_up(
+            link_stream(spark, landing, files_per_batch), f"{state_root}/_checkpoint", handle
+        )
     taken = common.read_batches(spark, rows_root)
     if taken is None:
         return spark.createDataFrame([], "site string, day date, links long, late long")
