@@ -60,6 +60,24 @@ BROADCAST_NODES = 1_000_000
 BROADCAST_GRAPHS = 1_000_000
 CHECKPOINT_EVERY = 5
 
+# Static tables cached by the latest prepared graph.  Preparing a new graph
+# releases the previous ones, so a long session holds one graph's tables;
+# results built on released tables stay correct and are recomputed if reused.
+_LIVE: list[DataFrame] = []
+
+
+def keep_cached(df: DataFrame) -> DataFrame:
+    """Persist ``df`` until the next graph is prepared."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _LIVE.append(cached)
+    return cached
+
+
+def release_cached_graphs() -> None:
+    """Unpersist the static tables of previously prepared graphs."""
+    while _LIVE:
+        _LIVE.pop().unpersist()
+
 
 def clamp_damping(damping: float | None) -> float:
     """Default 0.85, clamped to [0, 1]; NaN is refused."""
@@ -227,13 +245,10 @@ def prepare(
     out-edges that no edge mentions.
     """
     keys = list(keys)
+    release_cached_graphs()
     # Distinct pairs with their copy count feed every static table: computed
     # once (one shuffle of the edges, with map-side partial counts) and kept.
-    pairs = (
-        edges.groupBy(*keys, "src", "dst")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    pairs = keep_cached(edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("copies")))
     degrees = pairs.groupBy(*keys, "src").agg(
         F.sum("copies").alias("out_degree"), F.count(F.lit(1)).alias("targets")
     )
@@ -252,7 +267,7 @@ def prepare(
             ),
         )
     )
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = keep_cached(nodes)
     node_count = nodes.count()
     broadcast = node_count <= broadcast_nodes
     graphs = _graph_table(nodes, keys)
@@ -300,7 +315,7 @@ def prepare(
     links = real.unionByName(to_sink).unionByName(keep)
     if not broadcast:
         links = links.repartition(*keys, "src", "b")
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
+    links = keep_cached(links)
 
     sources = nodes.filter(F.col("out_degree").isNotNull()).select(*keys, "node")
     if not keys and params is None:
@@ -382,7 +397,7 @@ def rank_until_converged(
     *,
     tolerance: float = 1e-8,
     max_iterations: int = 500,
-    check_every: int = 5,
+    check_every: int = 10,
     **options,
 ) -> tuple[DataFrame, int]:
     """Update until the largest relative change drops below ``tolerance``.
