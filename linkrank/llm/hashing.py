@@ -76,3 +76,8 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         total = mixed(total * _ROLES[i % 3] + words[i : len(words) - width + 1 + i])
     return total
+
+
+def byte_texts(texts) -> list[bytes]:
+    """The values of an Arrow string array as UTF-8 bytes, null as empty."""
+    return [t or b"" for t in texts.cast("binary").to_pylist()]
