@@ -9,6 +9,7 @@ come longest first, which leaves small ones to fill the gaps.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from array import array
@@ -26,7 +27,9 @@ CAPACITY = 2048
 OPEN_SEQUENCES = 1 << 16
 DOCS_PER_TASK = 100_000
 PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Ranks of the byte-level vocabulary, and the pattern that splits text for it.
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_path() -> str:
@@ -35,37 +38,31 @@ def tokenizer_path() -> str:
 
 
 def text_encoder(path: str, kept: int = 400_000):
-    """Return ``encode(texts) -> list of ids as little-endian 32-bit integers in bytes``.
+    """Return ``encode(text) -> ids`` as little-endian 32-bit integers in bytes.
 
     This vocabulary never joins text across a single space between two other
     characters, so texts are cut there and the ids of known pieces reused.
     Control strings in a text are encoded as ordinary text.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    import tiktoken
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ids_of = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     between = re.compile(r"(?<=\S) (?=\S)")
-    known: dict[str, bytes] = {}
-
-    def ids_of(pieces: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        cut = [between.split(t) if "  " in t else t.split(" ") for t in texts]
-        heads = ids_of([parts[0] for parts in cut])
-        out = []
-        for head, parts in zip(heads, cut):
-            rest = parts[1:]
-            new = list({p for p in rest if p not in known})
-            if new:
-                if len(known) > kept:
-                    known.clear()
-                    new = list(set(rest))
-                known.update(zip(new, ids_of([" " + p for p in new])))
-            out.append(head + b"".join(map(known.__getitem__, rest)))
-        return out
+
+    class Known(dict):
+        def __missing__(self, piece: str) -> bytes:
+            if len(self) > kept:
+                self.clear()
+            self[piece] = ids = array("I", ids_of(" " + piece)).tobytes()
+            return ids
+
+    known = Known()
+
+    def encode(text: str) -> bytes:
+        head, *rest = between.split(text) if "  " in text else text.split(" ")
+        return array("I", ids_of(head)).tobytes() + b"".join(map(known.__getitem__, rest))
 
     return encode
 
@@ -82,14 +79,12 @@ def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
         if not encoders:
             encoders.append(text_encoder(path))
         rows = []
-        values = texts.to_pylist()
-        for i in range(0, len(values), 256):
-            for ids in encoders[0]([t or "" for t in values[i : i + 256]]):
-                ids += b"\0\0\0\0"
-                n = len(ids) // 4
-                ends = range(n - (n - 1) // capacity * capacity, n + 1, capacity)
-                starts = [0, *ends[:-1]]
-                rows.append([{"piece": k, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for k, (a, b) in enumerate(zip(starts, ends))])
+        for text in texts.to_pylist():
+            ids = encoders[0](text or "") + b"\0\0\0\0"
+            n = len(ids) // 4
+            ends = range(n - (n - 1) // capacity * capacity, n + 1, capacity)
+            starts = [0, *ends[:-1]]
+            rows.append([{"piece": k, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for k, (a, b) in enumerate(zip(starts, ends))])
         kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
         return pa.array(rows, pa.list_(kind))
 

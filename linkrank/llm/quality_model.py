@@ -56,7 +56,7 @@ def feature_reader():
             np.log1p(len(words)), float((ends - starts).sum()) / n, count(b"#*$%&|<>") / n, count(b"!?") / n,
             upper / max(1, upper + lower), int(at[48:58].sum()) / n, count(b".,;") / n,
             len(np.unique(words)) / n, repeated(shingles(words, 3)), repeated(lines), np.log1p(n / max(1, len(lines))),
-        ]
+        ]
 
     return read
 

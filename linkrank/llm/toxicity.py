@@ -98,7 +98,7 @@ def count_cells(texts: DataFrame) -> DataFrame:
     longest = (
         texts.select("text", "label").mapInArrow(count, schema)
         .groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *[F.first(c).alias(c) for c in ("top", "grams", "contexts")])
-    )
+    )
     cell = lambda c: F.pmod(c, F.lit(CELLS)).cast("int")
     zero = F.lit(0).cast("long")
     row = lambda where, **v: F.struct(cell(where).alias("cell"), *[v.get(c, zero).cast("long").alias(c) for c in COUNTS])
@@ -108,15 +108,15 @@ def count_cells(texts: DataFrame) -> DataFrame:
             row(F.col("gram"), gram_0=n0, gram_1=n1),
             row(F.get("contexts", F.col("top") - 2), context_0=n0, context_1=n1, follow_0=F.signum(n0), follow_1=F.signum(n1)),
         ))
-    )
+    )
     shorter = longest.select(F.explode(F.transform(F.sequence(F.lit(2), "top"), lambda k: F.struct(
         F.get("grams", k - 1).alias("longer"), F.get("grams", k - 2).alias("gram"), F.when(k > 2, F.get("contexts", k - 3)).otherwise(0).alias("context"))
-    )).alias("s"))
+    )).alias("s"))
     continued = shorter.select("s.*").groupBy("longer").agg(F.first("gram").alias("gram"), F.first("context").alias("context"))
     continued = continued.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.first("context").alias("context"))
     shared = continued.select(F.inline(F.array(
         row(F.col("gram"), shared=F.col("n")), row(F.col("context"), shared_context=F.col("n"), shared_follow=F.lit(1))
-    )))
+    )))
     return top.unionByName(shared).groupBy("cell").agg(*[F.sum(c).alias(c) for c in COUNTS])
 
 
