@@ -18,10 +18,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _ROLES = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
-def byte_codes(separators: bytes) -> np.ndarray:
-    """Random 64-bit code per byte, 0 for separators, upper case coded as lower."""
+def byte_codes(separators: bytes, fold_case: bool = True) -> np.ndarray:
+    """Random 64-bit code per byte, 0 for separators, upper case coded as lower if asked."""
     codes = np.random.default_rng(20261).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold_case:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     codes[np.frombuffer(separators, np.uint8)] = 0
     return codes
 
@@ -45,8 +46,8 @@ class WordHasher:
 
     KEPT = 1 << 20
 
-    def __init__(self, separators: bytes):
-        self.codes = byte_codes(separators)
+    def __init__(self, separators: bytes, fold_case: bool = True):
+        self.codes = byte_codes(separators, fold_case)
         self.tables = (powers(1 << 12), powers(1 << 12, _INVERSE))
 
     def __call__(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

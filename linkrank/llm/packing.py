@@ -37,7 +37,7 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def text_encoder(path: str, kept: int = 400_000):
+def text_encoder(path: str, kept: int = 1_000_000):
     """Return ``encode(text) -> ids`` as little-endian 32-bit integers in bytes.
 
     This vocabulary never joins text across a single space between two other
