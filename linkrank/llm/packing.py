@@ -37,7 +37,7 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def text_encoder(path: str, kept: int = 1_000_000):
+def text_encoder(path: str, kept: int = 300_000):
     """Return ``encode(text) -> ids`` as little-endian 32-bit integers in bytes.
 
     This vocabulary never joins text across a single space between two other
@@ -75,18 +75,19 @@ def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
     """
     encoders = []
 
+    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
+
+    def cut(text: str | None) -> list[dict]:
+        ids = encoders[0](text or "") + b"\0\0\0\0"
+        n = len(ids) // 4
+        ends = range(n - (n - 1) // capacity * capacity, n + 1, capacity)
+        return [{"piece": k, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
+
     def batch(texts):
         if not encoders:
             encoders.append(text_encoder(path))
-        rows = []
-        for text in texts.to_pylist():
-            ids = encoders[0](text or "") + b"\0\0\0\0"
-            n = len(ids) // 4
-            ends = range(n - (n - 1) // capacity * capacity, n + 1, capacity)
-            starts = [0, *ends[:-1]]
-            rows.append([{"piece": k, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for k, (a, b) in enumerate(zip(starts, ends))])
-        kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
-        return pa.array(rows, pa.list_(kind))
+        parts = [pa.array([cut(t) for t in texts.slice(i, 256).to_pylist()], kind) for i in range(0, len(texts), 256)]
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return F.arrow_udf(batch, PIECES, F.ArrowUDFType.SCALAR)(text)
 
