@@ -22,24 +22,6 @@ JAVA_DOUBLE_PATTERN = (
 )
 
 
-def strip_line(value: Column, line_no: Column) -> Column:
-    """Drop a byte-order mark at the start of line 1 and one trailing CR."""
-    no_bom = F.when(
-        (line_no == 1) & value.startswith(BOM), F.substr(value, F.lit(2))
-    ).otherwise(value)
-    return F.when(
-        no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)
-    ).otherwise(no_bom)
-
-
-def strip_line_any(value: Column) -> Column:
-    """Like :func:`strip_line` when line numbers are unknown (plain files)."""
-    no_bom = F.when(value.startswith(BOM), F.substr(value, F.lit(2))).otherwise(value)
-    return F.when(
-        no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)
-    ).otherwise(no_bom)
-
-
 def file_name(path: Column) -> Column:
     """The last path component."""
     return F.substring_index(path, "/", -1)
@@ -62,30 +44,13 @@ def crawl_folder_date(path: Column) -> Column:
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def line_kind(line: Column) -> Column:
-    """Classify a cleaned edge-list line.
-
-    One of 'blank', 'comment', 'no_tab', 'extra_field', 'empty_id' or 'valid'.
-    """
-    parts = F.split(line, "\t", -1)
-    tabs = F.size(parts) - 1
-    return (
-        F.when(line == "", F.lit("blank"))
-        .when(line.startswith("#"), F.lit("comment"))
-        .when(tabs == 0, F.lit("no_tab"))
-        .when(tabs >= 2, F.lit("extra_field"))
-        .when((F.get(parts, 0) == "") | (F.get(parts, 1) == ""), F.lit("empty_id"))
-        .otherwise(F.lit("valid"))
-    )
-
-
 def has_bom(value: Column, line_no: Column) -> Column:
     """A byte-order mark to drop: at the start of line 1 (or of any unnumbered line)."""
     return value.startswith(BOM) & (line_no.isNull() | (line_no == 1))
 
 
 def raw_line_kind(value: Column, line_no: Column) -> Column:
-    """:func:`line_kind` of the cleaned line, computed from the raw value.
+    """Kind of the cleaned line, computed from the raw value.
 
     Removing a leading byte-order mark or one trailing CR never changes the
     tab count, so each test reads the raw text with small expressions that
@@ -124,14 +89,6 @@ def raw_target(value: Column) -> Column:
     return F.when(tail.endswith("\r"), F.substr(tail, F.lit(1), F.length(tail) - 1)).otherwise(tail)
 
 
-def first_field(line: Column) -> Column:
-    return F.substring_index(line, "\t", 1)
-
-
-def after_first_tab(line: Column) -> Column:
-    return F.substr(line, F.instr(line, "\t") + 1)
-
-
 def java_double(text: Column) -> Column:
     """Parse Java double text; null when it is not one."""
     return F.when(

@@ -1,9 +1,10 @@
-"""Load edge-list lines into a typed edge table, exactly once per file.
+"""Load edge-list lines into a typed edge table, exactly once per line.
 
 Valid edges and quarantined lines go to one Parquet dataset partitioned by
-``status`` (``edge`` or ``malformed``), written by a single job, so a file is
-either fully recorded or not at all.  A later load skips every file whose
-path is already recorded, so loading the same files again adds nothing.
+``status`` (``edge`` or ``malformed``).  A later load skips the lines (path and
+line number) that are already recorded.  So loading files again adds nothing, a
+file that arrives in parts is recorded whole, and a load that stopped halfway
+is completed by running it again.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.joins import lookup_join
 from linkrank.sources import edge_lines as el
 
+#: Up to so many files of a load are named in the filter on the table.
+LISTED_FILES = 1000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it."""
@@ -23,11 +26,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def recorded_files(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Paths already recorded in the table, or None when it does not exist."""
-    if not path_exists(spark, table_path):
-        return None
-    return spark.read.parquet(table_path).select("path").distinct()
+def unrecorded_lines(lines: DataFrame, table_path: str) -> DataFrame:
+    """The lines that the table does not hold yet.
+
+    The scan of the table is limited to the files of ``lines`` when they are few.
+    Lines without a number count as recorded once their file is.
+    """
+    spark = lines.sparkSession
+    if not path_exists(spark, table_path) or not (written := spark.read.parquet(table_path)).columns:
+        return lines
+    paths = [r[0] for r in lines.select("path").distinct().limit(LISTED_FILES + 1).collect()]
+    if len(paths) <= LISTED_FILES:
+        written = written.where(F.col("path").isin(paths))
+    known = written.select(F.col("path").alias("_path"), F.col("line_no").alias("_line")).distinct()
+    same = (F.col("path") == F.col("_path")) & F.col("line_no").eqNullSafe(F.col("_line"))
+    return lines.join(known, same, "left_anti")
 
 
 def ingest_records(lines: DataFrame, *, reject_commas: bool = False) -> DataFrame:
@@ -53,12 +66,8 @@ def ingest_records(lines: DataFrame, *, reject_commas: bool = False) -> DataFram
 def ingest_edge_lines(
     lines: DataFrame, table_path: str, *, reject_commas: bool = False
 ) -> None:
-    """Append the lines of files not yet recorded in ``table_path``."""
-    spark = lines.sparkSession
-    done = recorded_files(spark, table_path)
-    if done is not None:
-        lines = lookup_join(lines, done, on=["path"], how="left_anti")
-    records = ingest_records(lines, reject_commas=reject_commas)
+    """Append the lines not yet recorded in ``table_path``."""
+    records = ingest_records(unrecorded_lines(lines, table_path), reject_commas=reject_commas)
     records.write.mode("append").partitionBy("status").parquet(table_path)
 
 

@@ -42,6 +42,7 @@ Lineage is cut with reliable checkpoints every ``checkpoint_every`` updates.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -51,6 +52,8 @@ from pyspark.sql import functions as F
 
 from linkrank import session
 from linkrank.functions.text import narrow
+from linkrank.operators.joins import BROADCAST_BYTES, lookup_join, row_bytes
+from linkrank.sources.edge_lines import check_edges
 
 SINK = ""
 DEFAULT_DAMPING = 0.85
@@ -222,6 +225,21 @@ def _join_graph_info(df: DataFrame, info: DataFrame, keys: list[str], small: boo
     return df.join(F.broadcast(info) if small else info, on=keys)
 
 
+def _with_source_degrees(pairs: DataFrame, nodes: DataFrame, keys: Sequence[str], hubs: int) -> DataFrame:
+    """Add each pair's ``out_degree`` and ``nb`` of its source.
+
+    The few hubs are joined first, by broadcast, so that the shuffle by source
+    only moves edges of nodes with a bounded number of targets.
+    """
+    on = [*keys, "src"]
+    sources = nodes.where("out_degree is not null").select(*keys, F.col("node").alias("src"), "out_degree", "nb")
+    if not hubs:
+        return pairs.join(sources, on)
+    hub = lookup_join(pairs, sources.where("nb > 1"), on)
+    others = lookup_join(pairs, sources.where("nb > 1").select(*on), on, "left_anti")
+    return hub.unionByName(others.join(sources.where("nb = 1"), on))
+
+
 def prepare(
     edges: DataFrame,
     *,
@@ -268,8 +286,8 @@ def prepare(
         )
     )
     nodes = keep_cached(nodes)
-    node_count = nodes.count()
-    broadcast = node_count <= broadcast_nodes
+    node_count, hubs, node_bytes = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("nb") > 1, 1)), F.sum(row_bytes(nodes))).first()
+    broadcast = node_count <= broadcast_nodes and (node_bytes or 0) <= BROADCAST_BYTES
     graphs = _graph_table(nodes, keys)
     sink_nodes = graphs.filter("has_dangling").select(
         *keys, F.lit(SINK).alias("node"), F.lit(None).cast("bigint").alias("out_degree"),
@@ -291,18 +309,12 @@ def prepare(
         k_max = graph_info.agg(F.max("k_max")).first()[0] or 0
     small = (not keys) or graph_info.count() <= BROADCAST_GRAPHS
 
-    real = (
-        pairs.join(degrees, on=[*keys, "src"])
-        .join(nodes.select(*keys, F.col("node").alias("src"), "nb"), on=[*keys, "src"])
-        .select(
-            *keys,
-            "src",
-            F.when(F.col("nb") == 1, F.lit(0))
-            .otherwise(F.pmod(F.xxhash64("dst"), F.col("nb")).cast("int"))
-            .alias("b"),
-            "dst",
-            (F.col("copies") / F.col("out_degree")).alias("w"),
-        )
+    real = _with_source_degrees(pairs, nodes, keys, hubs).select(
+        *keys,
+        "src",
+        F.when(F.col("nb") == 1, F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("nb")).cast("int")).alias("b"),
+        "dst",
+        (F.col("copies") / F.col("out_degree")).alias("w"),
     )
     to_sink = all_nodes.filter(F.col("out_degree").isNull()).select(
         *keys, F.col("node").alias("src"), F.lit(0).alias("b"),
@@ -363,8 +375,11 @@ def pagerank(
     keys: Sequence[str] = (),
     **options,
 ) -> DataFrame:
-    """Rank ``edges`` (``keys..., src, dst``): ``keys..., node, rank`` (doubles)."""
-    graph = prepare(edges, keys=keys, damping=damping, iterations=iterations, **options)
+    """Rank ``edges`` (``keys..., src, dst``): ``keys..., node, rank`` (doubles).
+
+    The job fails if an edge has a null or empty id.
+    """
+    graph = prepare(check_edges(edges), keys=keys, damping=damping, iterations=iterations, **options)
     return final_ranks(graph.ranks(), keys, keep_sink=keep_sink)
 
 
@@ -395,14 +410,15 @@ def rank_until_converged(
     edges: DataFrame,
     damping: float | None = DEFAULT_DAMPING,
     *,
-    tolerance: float = 1e-8,
+    tolerance: float = 2e-7,
     max_iterations: int = 500,
     check_every: int = 10,
     **options,
 ) -> tuple[DataFrame, int]:
     """Update until the largest relative change drops below ``tolerance``.
 
-    Returns the final ``node, rank`` and the number of updates run.  Updates
+    Returns the final ``node, rank`` and the number of updates run; warns if
+    ranks still change after ``max_iterations``.  Updates
     run ``check_every`` at a time; the last two states of each stride are
     checkpointed and compared, one scalar per stride.
     """
@@ -430,6 +446,8 @@ def rank_until_converged(
             .first()[0]
         )
         state = new
-        if change is not None and change <= tolerance and used >= 2:
+        if change is None or (change <= tolerance and used >= 2):
             break
+    else:
+        warnings.warn(f"ranks still change by {change:.1e} after {used} updates", stacklevel=2)
     return state.select("node", "rank"), used

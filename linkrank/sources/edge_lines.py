@@ -143,15 +143,10 @@ def split_edges(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     parts = F.split(F.col("value"), "\t", -1)
     ok = (F.size(parts) == 2) & (F.get(parts, 0) != "") & (F.get(parts, 1) != "")
     keep = [c for c in lines.columns if c != "value"]
-    if on_malformed == "drop":
-        checked = lines.filter(ok)
-    else:
-        checked = lines.withColumn(
-            "value",
-            F.when(ok, F.col("value")).otherwise(
-                F.raise_error(F.concat(F.lit("malformed edge line: "), F.col("value")))
-            ),
-        )
+    if on_malformed == "fail":
+        # In the filter, so that no plan can prune the check away.
+        ok = ok | F.raise_error(F.concat(F.lit("malformed edge line: "), F.col("value"))).cast("boolean")
+    checked = lines.filter(ok)
     return checked.select(
         *keep, F.get(parts, 0).alias("src"), F.get(parts, 1).alias("dst")
     )
@@ -164,15 +159,5 @@ def read_edge_list(spark: SparkSession, path: str, *, reject_commas: bool = Fals
 
 def check_edges(edges: DataFrame) -> DataFrame:
     """Refuse null or empty ids in an edge frame given by a caller."""
-    bad = (
-        F.col("src").isNull()
-        | F.col("dst").isNull()
-        | (F.col("src") == "")
-        | (F.col("dst") == "")
-    )
-    return edges.withColumn(
-        "src",
-        F.when(bad, F.raise_error(F.lit("edge ids must be non-empty text"))).otherwise(
-            F.col("src")
-        ),
-    )
+    bad = (F.coalesce("src", F.lit("")) == "") | (F.coalesce("dst", F.lit("")) == "")
+    return edges.filter(~bad | F.raise_error(F.lit("edge ids must be non-empty text")).cast("boolean"))

@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -37,32 +36,3 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 9) if abs(v) < 1e6 else v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(actual, expected):
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    for a, e in zip(actual, expected):
-        assert len(a) == len(e)
-        for x, y in zip(a, e):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (a, e)
-            else:
-                assert x == y, (a, e)
