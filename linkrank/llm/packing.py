@@ -17,7 +17,7 @@ from array import array
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -26,7 +26,8 @@ from linkrank.session import load_table
 CAPACITY = 2048
 OPEN_SEQUENCES = 1 << 16
 DOCS_PER_TASK = 100_000
-PIECES = "array<struct<piece:int,start:long,length:long,ids:binary>>"
+#: Rows that a task turns into one batch of results, to bound its memory.
+SLICE_ROWS = 512
 #: Ranks of the byte-level vocabulary, and the pattern that splits text for it.
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,34 +68,32 @@ def text_encoder(path: str, kept: int = 300_000):
     return encode
 
 
-def token_pieces(text: Column, path: str, capacity: int = CAPACITY) -> Column:
-    """A text's ids, with separator id 0 at the end, in pieces of at most ``capacity``.
+def tokenized(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
+    """Ids of all texts in pieces of at most ``capacity``: doc_id, piece, start, length and ids.
 
-    Only texts longer than that are cut, and then all pieces but the first are
-    full.  A null text counts as empty and has the separator alone.
+    Each text's ids end with separator id 0.  Only longer texts are cut, and
+    then all pieces but the first are full.  A null text counts as empty.
     """
-    encoders = []
-
-    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
-
-    def cut(text: str | None) -> list[dict]:
-        ids = encoders[0](text or "") + b"\0\0\0\0"
-        n = len(ids) // 4
-        ends = range(n - (n - 1) // capacity * capacity, n + 1, capacity)
-        return [{"piece": k, "start": a, "length": b - a, "ids": ids[4 * a : 4 * b]} for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
-
-    def batch(texts):
-        if not encoders:
-            encoders.append(text_encoder(path))
-        parts = [pa.array([cut(t) for t in texts.slice(i, 256).to_pylist()], kind) for i in range(0, len(texts), 256)]
-        return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-    return F.arrow_udf(batch, PIECES, F.ArrowUDFType.SCALAR)(text)
 
-
-def tokenized(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length and ids."""
-    return docs.select("doc_id", F.inline(token_pieces(F.col("text"), path, capacity)))
+    def cut(batches):
+        encode = text_encoder(path)
+        for batch in batches:
+            for small in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(small, SLICE_ROWS)
+                rows = []
+                for row, text in enumerate(part["text"].to_pylist()):
+                    ids = encode(text or "") + b"\0\0\0\0"
+                    n = len(ids) // 4
+                    ends = range(n - (n - 1) // capacity * capacity, n + 1, capacity)
+                    rows += [(row, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
+                row, piece, start, length, ids = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
+                    ["doc_id", "piece", "start", "length", "ids"],
+                )
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def best_fit(capacity: int = CAPACITY, most_open: int = OPEN_SEQUENCES):
@@ -140,7 +139,7 @@ def pack(pieces: DataFrame, tasks: int, capacity: int = CAPACITY) -> DataFrame:
 
     def assign(batches):
         place, first = best_fit(capacity), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS)):
             at = np.array([place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(at[:, 0] + first), pa.array(at[:, 1])], [*batch.schema.names, "sequence_id", "offset"])
 
