@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from linkrank.llm.labelled import fit_logistic, in_fold, labelled_texts, sampled
 from linkrank.session import load_table
 
 ORDER = 6
-CELLS = 1 << 20
+CELLS = 1 << 19
 DISCOUNT = 0.75
 TOP_WORDS = 3
 FOLDS, HELD_OUT = 5, 0
@@ -38,7 +39,7 @@ COUNTS = ("gram_1", "gram_0", "context_1", "context_0", "follow_1", "follow_0",
 
 
 class Model(NamedTuple):
-    cells: np.ndarray
+    cells: Broadcast
     weights: np.ndarray
 
 
@@ -65,15 +66,20 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     depth = np.arange(len(data)) - begin[word]
     out = np.zeros((ORDER, len(data)), np.uint64)
     total = np.zeros(len(data), np.uint64)
-    for k in range(ORDER):
+    for k in range(min(ORDER, len(data))):
         total[k:] = mixed(total[k:] * np.uint64(0x9E3779B97F4A7C15) + data[: len(data) - k] + np.uint64(k + 1))
         out[k] = np.where(depth >= k, total, 0)
     return out, word, np.minimum(depth + 1, ORDER)
 
 
 def count_cells(texts: DataFrame) -> DataFrame:
-    """Kneser-Ney counts of labelled texts (text, label), one row per hash cell that has any."""
+    """Kneser-Ney counts of labelled texts (text, label), one row per hash cell that has any.
+
+    A byte's longest n-gram counts for its class.  Every different n-gram
+    counts once for its suffix, whatever the class: that is the shared model.
+    """
     split = splitter()
+    cell = lambda hashes: (hashes % np.uint64(CELLS)).astype(np.int32)
 
     def count(batches):
         for batch in batches:
@@ -85,39 +91,32 @@ def count_cells(texts: DataFrame) -> DataFrame:
                 continue
             g, word, top = grams(list(words))
             at = np.flatnonzero(top > 1)
-            n = np.array(list(words.values()), np.int64)[word[at]]
-            ladder = g[:, at].copy()
-            keys, first, inverse = np.unique(ladder[top[at] - 1, np.arange(len(at))], return_index=True, return_inverse=True)
-            columns = {"gram": keys.view(np.int64), "top": top[at][first]}
-            columns |= {f"n{c}": np.bincount(inverse, n[:, c], len(keys)).astype(np.int64) for c in (0, 1)}
-            columns["grams"] = pa.array(list(ladder[:, first].T.view(np.int64)), pa.list_(pa.int64()))
-            columns["contexts"] = pa.array(list(g[:, at - 1][:, first].T.view(np.int64)), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "gram long, top long, n0 long, n1 long, grams array<long>, contexts array<long>"
-    longest = (
-        texts.select("text", "label").mapInArrow(count, schema)
-        .groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *[F.first(c).alias(c) for c in ("top", "grams", "contexts")])
-    )
-    cell = lambda c: F.pmod(c, F.lit(CELLS)).cast("int")
+            n, none = np.array(list(words.values()), np.int64)[word[at]], np.zeros(len(g[0]), np.uint64)
+            for k in range(1, ORDER + 1):
+                own = at[top[at] >= k]
+                longest = top[own] == k
+                keys, first, inverse = np.unique(g[k - 1, own], return_index=True, return_inverse=True)
+                one = own[first]
+                columns = {"gram": keys.view(np.int64), "context": cell((g[k - 2] if k > 1 else none)[one - 1])}
+                columns["suffix"] = cell(g[k - 2, one]) if k > 1 else np.full(len(one), -1, np.int32)
+                columns["suffix_context"] = cell((g[k - 3] if k > 2 else none)[one - 1])
+                columns |= {f"n{c}": np.bincount(inverse, n[top[at] >= k, c] * longest, len(keys)).astype(np.int64) for c in (0, 1)}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "gram long, context int, suffix int, suffix_context int, n0 long, n1 long"
+    same = [F.min(c).alias(c) for c in ("context", "suffix", "suffix_context")]
+    counted = texts.select("text", "label").mapInArrow(count, schema).groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *same)
     zero = F.lit(0).cast("long")
-    row = lambda where, **v: F.struct(cell(where).alias("cell"), *[v.get(c, zero).cast("long").alias(c) for c in COUNTS])
-    n0, n1 = F.col("n0"), F.col("n1")
-    top = longest.select(
-        F.inline(F.array(
-            row(F.col("gram"), gram_0=n0, gram_1=n1),
-            row(F.get("contexts", F.col("top") - 2), context_0=n0, context_1=n1, follow_0=F.signum(n0), follow_1=F.signum(n1)),
-        ))
+    row = lambda where, **v: F.struct(F.col(where).alias("cell"), *[v.get(c, zero).cast("long").alias(c) for c in COUNTS])
+    n0, n1, one = F.col("n0"), F.col("n1"), F.lit(1)
+    inner = (n0 + n1 == 0).cast("long")
+    rows = F.array(
+        F.struct(F.pmod("gram", F.lit(CELLS)).cast("int").alias("cell"), *[{"gram_0": n0, "gram_1": n1}.get(c, zero).alias(c) for c in COUNTS]),
+        row("context", context_0=n0, context_1=n1, follow_0=F.signum(n0), follow_1=F.signum(n1), shared_follow=inner),
+        row("suffix", shared=one),
+        row("suffix_context", shared_context=F.when(F.col("suffix") >= 0, one).otherwise(zero)),
     )
-    shorter = longest.select(F.explode(F.transform(F.sequence(F.lit(2), "top"), lambda k: F.struct(
-        F.get("grams", k - 1).alias("longer"), F.get("grams", k - 2).alias("gram"), F.when(k > 2, F.get("contexts", k - 3)).otherwise(0).alias("context"))
-    )).alias("s"))
-    continued = shorter.select("s.*").groupBy("longer").agg(F.first("gram").alias("gram"), F.first("context").alias("context"))
-    continued = continued.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.first("context").alias("context"))
-    shared = continued.select(F.inline(F.array(
-        row(F.col("gram"), shared=F.col("n")), row(F.col("context"), shared_context=F.col("n"), shared_follow=F.lit(1))
-    )))
-    return top.unionByName(shared).groupBy("cell").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    return counted.select(F.inline(rows)).where("cell >= 0").groupBy("cell").agg(*[F.sum(c).alias(c) for c in COUNTS])
 
 
 def word_scorer(cells: np.ndarray):
@@ -174,9 +173,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     counted = count_cells(labelled_texts(docs, labels.where(~calibrating))).toArrow()
     cells = np.zeros((CELLS, len(COUNTS)), np.float32)
     cells[counted["cell"].to_numpy()] = np.column_stack([counted[c].to_numpy() for c in COUNTS])
-    read = evidence_reader(cells)
+    shared = docs.sparkSession.sparkContext.broadcast(cells)
 
     def evidence(batches):
+        read = evidence_reader(shared.value)
         for batch in batches:
             x = read(byte_texts(batch["text"]))
             yield pa.RecordBatch.from_pydict({"x": pa.array(list(x), pa.list_(pa.float64())), "label": batch["label"]})
@@ -184,19 +184,18 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     held = labelled_texts(docs, sampled(labels.where(calibrating), CALIBRATION_ROWS)).select("text", "label")
     known = held.mapInArrow(evidence, "x array<double>, label int").toArrow()
     x = np.array(known["x"].to_pylist(), float).reshape(-1, TOP_WORDS + 2)
-    return Model(cells, fit_logistic(x, known["label"].to_numpy().astype(float)))
+    return Model(shared, fit_logistic(x, known["label"].to_numpy().astype(float)))
 
 
 def toxicity_score(text: Column, model: Model) -> Column:
     """Probability that a text is toxic, from 0 to 1; null and empty texts are scored too."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(tuple(model))
-    readers = []
+    cells, weights, readers = model.cells, model.weights, []
 
     def batch(texts):
         if not readers:
-            readers.append(evidence_reader(shared.value[0]))
+            readers.append(evidence_reader(cells.value))
         x = readers[0](byte_texts(texts))
-        return pa.array(sigmoid(np.column_stack([x, np.ones(len(x))]) @ shared.value[1]))
+        return pa.array(sigmoid(np.column_stack([x, np.ones(len(x))]) @ weights))
 
     return F.arrow_udf(batch, "double", F.ArrowUDFType.SCALAR)(text)
 

@@ -40,6 +40,11 @@ def test_toxicity_finds_inflected_words(spark):
     assert accuracy(rows.withColumn("score", toxicity.toxicity_score(F.col("text"), model)), 5, 0) > 0.9
 
 
+def test_grams_of_the_shortest_word():
+    hashes, word, longest = toxicity.grams([b"a"])
+    assert longest.tolist() == [1, 2, 3] and word.tolist() == [0, 0, 0] and not hashes[3:].any()
+
+
 def test_models_without_labels_still_score(spark):
     rows = corpus(spark, lambda text, rng: text)
     none = training_labels(rows.where("false"), "label", 4, 2)
