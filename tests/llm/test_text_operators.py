@@ -27,6 +27,13 @@ def test_jaccard_join_equals_brute_force(documents):
             for _ in range(rng.randrange(0, 4)):
                 copy[rng.randrange(len(copy))] = f"e{rng.randrange(9999)}"
             texts.append(" ".join(copy))
+    # Many copies that resemble one text more than one another, some of them too little.
+    base = words(rng, 150, 5000)
+    for n in range(120):
+        copy = list(base)
+        for place in rng.sample(range(150), n % 5):
+            copy[place] = f"e{rng.randrange(9999)}"
+        texts.append(" ".join(copy))
     texts += texts[:12]
     rows = jaccard_join.similar_documents(documents(texts)).collect()
     sets = {}
