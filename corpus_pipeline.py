@@ -14,6 +14,9 @@ from linkrank.llm import decontamination, jaccard_join, line_dedup, packing, qua
 from linkrank.llm.labelled import training_labels
 from linkrank.session import load_table, work_root
 
+#: Near copies share so many percent of their shingles of so many words.
+COPY_SHINGLE, COPY_PERCENT = 5, 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
@@ -32,7 +35,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = jaccard_join.similar_documents(docs)
+    groups = jaccard_join.similar_documents(docs, COPY_SHINGLE, COPY_PERCENT)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

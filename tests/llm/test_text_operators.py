@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from linkrank.llm import chat, credentials, decontamination, jaccard_join, line_dedup, packing, quality_rules, sharding
 
 ODD = [None, "", " \n\t ", "one", "one two", "ÄÖ ü\x0bß", "a" * 5000]
@@ -17,7 +18,8 @@ def words(rng, n, vocabulary=400):
     return [f"w{rng.randrange(vocabulary)}" for _ in range(n)]
 
 
-def test_jaccard_join_equals_brute_force(documents):
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_jaccard_join_equals_brute_force(documents, width, percent):
     rng = random.Random(5)
     texts = list(ODD)
     for _ in range(12):
@@ -35,19 +37,26 @@ def test_jaccard_join_equals_brute_force(documents):
             copy[place] = f"e{rng.randrange(9999)}"
         texts.append(" ".join(copy))
     texts += texts[:12]
-    rows = jaccard_join.similar_documents(documents(texts)).collect()
+    rows = jaccard_join.similar_documents(documents(texts), width, percent).collect()
     sets = {}
     for i, text in enumerate(texts, 1):
         w = re.findall("[^\x20\x09-\x0d]+", (text or "").lower())
-        sets[i] = {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k : k + width]) for k in range(max(1, len(w) - width + 1))} if w else set()
     group = {i: i for i in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_pipeline_drops_a_copy_with_a_block_of_new_text(spark, documents):
+    rng = random.Random(6)
+    base = words(rng, 200, 10**6)
+    texts = [" ".join(base), " ".join(base[:90] + words(rng, 34, 10**6) + base[90:]), " ".join(words(rng, 200, 10**6))]
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, documents(texts), "").collect()) == [1, 3]
+
+
 def test_passages_equal_brute_force(spark, documents):
     rng = random.Random(7)
     items = [(str(i), " ".join(words(rng, n))) for i, n in enumerate([3, 9, 10, 11, 40])] + [("null", None), ("empty", "...")]
