@@ -3,13 +3,15 @@
 Strong patterns (assignments, access-key ids, long hexadecimal strings) are
 reported wherever they occur.  A weak candidate, a long token of mixed
 character classes, is reported only if a complementary part (an access
-identifier or an endpoint) lies in the same scope, a block of text between
-blank lines.
+identifier or an endpoint) lies beside it in the same scope, a block of text
+between blank lines.  The host and path of an address are an endpoint; what it
+holds before the host or after the path can be a secret for it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,26 +31,41 @@ def span_finder():
     hexadecimal = re.compile(r"[0-9a-f]{24,}")
     classes = [re.compile(c) for c in ("[a-z]", "[A-Z]", "[0-9]")]
     identifier = re.compile(r"(?:client_?id|key_?id|user(?:name)?|login|account)[\"']?\x20*[:=]", re.I | re.A)
-    endpoint = re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s\"'<>]+|\b(?:host|endpoint|server)[\"']?\x20*[:=]", re.I | re.A)
+    address = re.compile(r"[a-z][a-z0-9+.-]{1,20}://(?:[^\s\"'<>/?#@]*@)?([^\s\"'<>?#]*)[^\s\"'<>]*", re.I | re.A)
+    endpoint = re.compile(r"\b(?:host|endpoint|server)[\"']?\x20*[:=]", re.I | re.A)
     blank = re.compile(r"\n[\x20\t\r]*\n")
     rank = {k: i for i, k in enumerate(KINDS)}
 
     def linked(text, weak, strong):
-        """Sweep weak candidates and complementary parts by position, scope by scope."""
-        parts = [(s, "part") for k, s, _ in strong if k == "access"]
-        parts += [(m.start(), "part") for p in (identifier, endpoint) for m in p.finditer(text)]
-        if not parts:
+        """Sweep weak candidates and complementary parts by position, scope by scope.
+
+        A part completes the candidates that it doesn't overlap: those after the
+        first end of a part, and those before the last start of one.  An address
+        doesn't complete a candidate that is itself part of an address.
+        """
+        parts = [(s, "part", e) for k, s, e in strong if k == "access"]
+        parts += [(m.start(), "part", m.end()) for p in (identifier, endpoint) for m in p.finditer(text)]
+        addresses = [(m.start(1), "address", m.end(1)) for m in address.finditer(text) if m[1]]
+        if not parts and not addresses:
             return []
-        events = sorted([(m.start(), "end") for m in blank.finditer(text)] + parts + [(s, "weak", e) for s, e in weak])
-        found, waiting, complete = [], [], False
+
+        def in_address(start, end):
+            at = bisect_left(addresses, (end,)) - 1
+            return at >= 0 and addresses[at][2] > start
+
+        events = sorted([(m.start(), "end") for m in blank.finditer(text)] + parts + addresses + [(s, "weak", e) for s, e in weak])
+        nothing = (len(text) + 1, -1)
+        found, waiting, reach = [], [], {"part": nothing, "address": nothing}
         for event in [*events, (len(text), "end")]:
             if event[1] == "weak":
                 waiting.append(("linked", event[0], event[2]))
-            elif event[1] == "part":
-                complete = True
+            elif event[1] != "end":
+                reach[event[1]] = min(reach[event[1]][0], event[2]), event[0]
             else:
-                found += waiting if complete else []
-                waiting, complete = [], False
+                for _, start, end in waiting:
+                    usable = [reach["part"]] if in_address(start, end) else reach.values()
+                    found += [("linked", start, end)] * any(first_end <= start or end <= last_start for first_end, last_start in usable)
+                waiting, reach = [], {"part": nothing, "address": nothing}
         return found
 
     def find(text):

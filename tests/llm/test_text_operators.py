@@ -191,3 +191,14 @@ def test_weak_parts_need_a_complement():
 
 def test_secret_columns_of_odd_rows(documents):
     assert [r.secrets for r in credentials.find_secrets(documents(ODD)).collect()][:5] == [[]] * 5
+def test_a_candidate_does_not_complete_itself():
+    # All addresses and credentials here are made up for the test.
+    find, weak = credentials.span_finder(), "Zx81kQpL0vTn4RbYw2Ms"
+    address = "https://www.example.org/wiki/List_of_2020_Elections"
+    assert find(f"See {address} for more.") == []
+    assert find(f"{address} {weak}") == [("linked", len(address) + 1, len(address) + 21)]
+    assert [k for k, *_ in find(f"{address} {address}")] == []
+    assert find(f"db://me:{weak}@db.example/x") == [("linked", 8, 28)]
+    assert find(f"https://db.example/x?key={weak}") == [("linked", 25, 45)]
+
+
