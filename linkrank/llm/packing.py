@@ -32,6 +32,9 @@ SLICE_ROWS = 512
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The one control string of the vocabulary; it has an id of its own wherever it stands in a text.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+
 
 def tokenizer_path() -> str:
     """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -41,16 +44,17 @@ def tokenizer_path() -> str:
 def text_encoder(path: str, kept: int = 300_000):
     """Return ``encode(text) -> ids`` as little-endian 32-bit integers in bytes.
 
-    This vocabulary never joins text across a single space between two other
-    characters, so texts are cut there and the ids of known pieces reused.
-    Control strings in a text are encoded as ordinary text.
+    No token spans the start of a single space between two characters that are
+    not white space, so texts are cut there and the ids of known pieces reused.
     """
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     ids_of = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    between = re.compile(r"(?<=\S) (?=\S)")
+    between = re.compile(r" (?<=\S )(?=\S)")
+    other_space = re.compile(r"[^\S \n]")  # a text without it or two spaces in a row is cut the same, but faster, at every space
+    end_of_text = array("I", [END_OF_TEXT_ID]).tobytes()
 
     class Known(dict):
         def __missing__(self, piece: str) -> bytes:
@@ -61,10 +65,14 @@ def text_encoder(path: str, kept: int = 300_000):
 
     known = Known()
 
-    def encode(text: str) -> bytes:
-        head, *rest = between.split(text) if "  " in text else text.split(" ")
+    def encode_plain(text: str) -> bytes:
+        apart = "  " in text or " \n" in text or "\n " in text or other_space.search(text)
+        head, *rest = between.split(text) if apart else text.split(" ")
         return array("I", ids_of(head)).tobytes() + b"".join(map(known.__getitem__, rest))
 
+    def encode(text: str) -> bytes:
+        return end_of_text.join(map(encode_plain, text.split(END_OF_TEXT)))
+
     return encode
 
 

@@ -101,7 +101,7 @@ def test_packed_ids_read_back(documents, rank_file):
     import base64
 
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(rank_file, "rb"))}
-    plain = tiktoken.Encoding("plain", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("plain", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={packing.END_OF_TEXT: packing.END_OF_TEXT_ID})
     got = {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         ids = np.frombuffer(bytes(r.ids), "<u4").tolist()
@@ -136,6 +136,16 @@ def test_conversations_read_back(spark):
             for turn in (block.turns[i] for i in talk.turns):
                 assert turn.position == at
                 at += turn.end - turn.start
+def test_ids_equal_the_published_tokenizer(rank_file):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(rank_file.replace(".tiktoken", ".json"))
+    encode = packing.text_encoder(rank_file)
+    texts = ["a \xa0 \xa0 b", "a\xa0 b \xa0c d", " x  y ", "<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>x", "<|endoftext", "a \x1c b\u2003 c \x85 d"]
+    for text in [t or "" for t in ODD] + texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text).ids
+
+
                 assert sum(a.end - a.start for a in turn.attends) == at
 
 
