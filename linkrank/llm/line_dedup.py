@@ -1,109 +1,87 @@
 """Remove passages of several lines that repeat across documents.
 
-Texts are cut into chunks of whole lines.  A rolling hash over the last two
-line hashes chooses where a chunk ends, and a long line is a chunk of its own,
-so the same passage is cut alike wherever it stands.  Of each chunk that occurs
-more than once, the copy in the smallest document id stays.  The others go if
-their bytes are equal to it and the passage they form has enough words.
+From every line on, and back from every line, the shortest run of whole lines
+with ``LEAST_WORDS`` words is taken.  Such a run depends on nothing around it,
+so a repeated passage is taken apart alike wherever it stands, and its runs
+cover it from its first line to its last.  Of each run that occurs more than
+once, the copy in the smallest document id stays and the others go.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import session
-from linkrank.llm.hashing import SPACES, WordHasher, byte_texts, mixed
+from linkrank.llm.hashing import byte_texts
 
-#: A line of so many words is a chunk of its own.
-LONG_LINE = 20
-#: One of so many rolling hashes ends a chunk of short lines.
-BOUNDARY_ODDS = 4
 #: Repeated passages with fewer words stay.
 LEAST_WORDS = 30
 
 
-def chunker():
-    """Return ``cut(data) -> (start, end, words, hash)`` arrays of the chunks of a text's bytes."""
-    lines_of, words_of = WordHasher(b"\n", fold_case=False), WordHasher(SPACES)
-
-    def cut(data: bytes):
-        starts, ends, lines = lines_of(data)
-        if not len(lines):
-            return starts, ends, starts, lines
-        words = np.diff(np.searchsorted(words_of(data)[0], [*starts, len(data)]))
-        rolling = lines.copy()
-        rolling[1:] = mixed(lines[1:] * np.uint64(3) + lines[:-1])
-        long = words >= LONG_LINE
-        last = (rolling % np.uint64(BOUNDARY_ODDS) == 0) | long
-        last[:-1] |= long[1:]
-        last[-1] = True
-        stop = np.flatnonzero(last)
-        begin = np.concatenate([[0], stop[:-1] + 1])
-        place = np.arange(len(lines)) - np.repeat(begin, stop - begin + 1)
-        whole = np.add.reduceat(mixed(lines + place.astype(np.uint64)), begin)
-        return starts[begin], ends[stop], np.add.reduceat(words, begin), mixed(whole + (ends[stop] - starts[begin]).astype(np.uint64))
-
-    return cut
-
-
-def chunks(docs: DataFrame, with_bytes: bool) -> DataFrame:
-    """One row per chunk: doc_id, number in the document, byte range, words, hash and, if asked, bytes."""
-    cut = chunker()
+def line_runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends (byte offsets) of the shortest runs of lines with enough words; blank lines don't count."""
+    starts, ends, total, at = [], [], [0], 0
+    for line in data.split(b"\n"):
+        if n := len(line.split()):
+            starts.append(at)
+            ends.append(at + len(line))
+            total.append(total[-1] + n)
+        at += len(line) + 1
+    if total[-1] < LEAST_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    total = np.array(total)
+    last = np.searchsorted(total, total[:-1] + LEAST_WORDS) - 1
+    onward = np.flatnonzero(last < len(starts))
+    back = np.flatnonzero(total[1:] >= LEAST_WORDS)
+    first = np.searchsorted(total, total[back + 1] - LEAST_WORDS, "right") - 1
+    new = last[first] != back  # the others are runs onward from their first line too
+    begin, stop = np.concatenate([onward, first[new]]), np.concatenate([last[onward], back[new]])
+    return np.array(starts)[begin], np.array(ends)[stop]
+
+
+def runs(docs: DataFrame) -> DataFrame:
+    """One row per run of lines: doc_id, byte range and a 128-bit digest of its bytes."""
 
     def read(batches):
         for batch in batches:
             for small in range(0, len(batch), 512):
                 part = batch.slice(small, 512)
                 texts = byte_texts(part["text"])
-                cuts = [cut(t) for t in texts]
-                sizes = [len(c[0]) for c in cuts]
-                if not sum(sizes):
-                    continue
-                columns = {"doc_id": part["doc_id"].take(pa.array(np.repeat(np.arange(len(part)), sizes)))}
-                columns["number"] = np.concatenate([np.arange(n) for n in sizes])
-                columns |= {c: np.concatenate([x[i] for x in cuts]).astype(np.int64) for i, c in enumerate(("start", "end", "words"))}
-                columns["hash"] = np.concatenate([x[3] for x in cuts]).view(np.int64)
-                if with_bytes:
-                    columns["bytes"] = pa.array([t[a:b] for t, c in zip(texts, cuts) for a, b in zip(c[0].tolist(), c[1].tolist())], pa.binary())
-                yield pa.RecordBatch.from_pydict(columns)
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, number long, start long, end long, words long, hash long"
-    return docs.select("doc_id", "text").mapInArrow(read, schema + ", bytes binary" * with_bytes)
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks to remove, as far as each alone can tell: doc_id, number, start, end, words."""
-    session.checkpoint_dir(docs.sparkSession)
-    first = F.min(F.struct("doc_id", "number")).alias("first")
-    repeated = chunks(docs, False).groupBy("hash").agg(F.count(F.lit(1)).alias("n"), first).where("n > 1").select("hash", "first")
-    copies = chunks(docs, True).join(repeated, "hash").checkpoint()
-    is_first = F.struct("doc_id", "number").eqNullSafe(F.col("first"))
-    kept = copies.where(is_first).select("hash", F.col("bytes").alias("kept_bytes")).dropDuplicates(["hash"])
-    same = copies.where(~is_first).join(kept, "hash").where(F.col("bytes") == F.col("kept_bytes"))
-    return same.select("doc_id", "number", "start", "end", "words")
+                found = [line_runs(t) for t in texts]
+                digests = [hashlib.blake2b(t[a:b], digest_size=16).digest() for t, (s, e) in zip(texts, found) for a, b in zip(s.tolist(), e.tolist())]
+                if digests:
+                    row = np.repeat(np.arange(len(part)), [len(s) for s, _ in found])
+                    start, end = (np.concatenate([x[i] for x in found]) for i in (0, 1))
+                    yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"].take(pa.array(row)), "start": start, "end": end, "digest": pa.array(digests, pa.binary())})
 
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, end long, digest binary"
+    return docs.select("doc_id", "text").mapInArrow(read, schema)
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """Struct of the text that is left, and the number of words removed.
 
-    Neighbouring spans form one passage, which stays if it is short.
-    """
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The runs to remove: doc_id, start, end.  Within a document, a copy that overlaps the first one stays."""
+    found = runs(docs)
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), first).where("n > 1").select("digest", "first")
+    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("end") - F.col("start"))
+    return found.join(repeated, "digest").where(apart).select("doc_id", "start", "end")
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """Struct of the text that is left, and the number of words removed; spans may overlap."""
 
     def cut(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-        passages: list[list[int]] = []
-        for s in sorted(spans, key=lambda s: s["number"]):
-            if passages and passages[-1][0] + 1 == s["number"]:
-                passages[-1] = [s["number"], passages[-1][1], s["end"], passages[-1][3] + s["words"]]
-            else:
-                passages.append([s["number"], s["start"], s["end"], s["words"]])
         out, at, removed = [], 0, 0
-        for _, start, end, words in passages:
-            if words >= LEAST_WORDS:
+        for start, end in sorted((s["start"], s["end"]) for s in spans):
+            if end > at:
+                start = max(start, at)
                 out.append(text[at:start])
-                at, removed = end + (text[end : end + 1] == b"\n"), removed + words
+                at, removed = end + (text[end : end + 1] == b"\n"), removed + len(text[start:end].split())
         return b"".join([*out, text[at:]]), removed
 
     def batch(texts, spans):
@@ -119,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "removed_words") ->
     All rows and other columns stay; null and empty texts stay as they are.
     Rows with the same id are treated as one document.
     """
-    found = repeated_chunks(docs).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("number", "start", "end", "words")).alias("_spans"))
+    found = repeated_runs(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
     cut = joined.withColumn("_cut", without_spans(F.col("text"), F.col("_spans")))
     return cut.withColumn("text", F.col("_cut")["text"]).withColumn(removed, F.col("_cut")["words"]).drop("_cut", "_spans")

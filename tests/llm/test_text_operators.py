@@ -93,6 +93,27 @@ def test_repeated_passage_stays_in_one_document(documents):
     assert [rows[i].text for i in range(7, 7 + len(ODD) + 1)] == [*ODD, "short line\nshort line"]
 
 
+@pytest.mark.parametrize("lines, length", [(6, 10), (10, 8), (12, 5), (2, 26)])
+def test_repeated_passage_of_short_lines_goes_whole(documents, lines, length):
+    rng = random.Random(lines)
+    line = lambda n: " ".join(words(rng, n, 10**6))
+    own, texts = [], []
+    for _ in range(12):
+        passage = [line(length) for _ in range(lines)]
+        for _ in range(2):
+            own.append([line(7), line(9), line(4), line(8)])
+            texts.append("\n".join([*own[-1][:2], *passage, *own[-1][2:]]))
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_passages(documents(texts)).collect()}
+    for i, text in enumerate(texts, 1):
+        assert (rows[i].text, rows[i].removed_words) == ((text, 0) if i % 2 else ("\n".join(own[i - 1]), lines * length))
+
+
+def test_overlapping_copies_leave_the_first_one(documents):
+    text = "\n".join(["same five words each time"] * 20)
+    rows = line_dedup.remove_repeated_passages(documents([text, text])).collect()
+    assert {r.doc_id: r.text.count("same") for r in rows} == {1: 6, 2: 0}
+
+
 def test_packed_ids_read_back(documents, rank_file):
     import tiktoken.load
 
@@ -107,7 +128,7 @@ def test_packed_ids_read_back(documents, rank_file):
         ids = np.frombuffer(bytes(r.ids), "<u4").tolist()
         assert len(ids) == r.length <= 300 and r.start == len(got.get(r.doc_id, []))
         got.setdefault(r.doc_id, []).extend(ids)
-    assert got == {i: [*plain.encode_ordinary(t or ""), 0] for i, t in enumerate(texts, 1)}
+    assert got == {i: [*plain.encode(t or "", allowed_special="all"), 0] for i, t in enumerate(texts, 1)}
     used = {}
     for r in sorted(rows, key=lambda r: r.offset):
         assert r.offset == used.get(r.sequence_id, 0)
@@ -115,6 +136,16 @@ def test_packed_ids_read_back(documents, rank_file):
     assert max(used.values()) <= 300 and len(used) <= sum(used.values()) // 300 + 2
 
 
+def test_ids_equal_the_published_tokenizer(rank_file):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(rank_file.replace(".tiktoken", ".json"))
+    encode = packing.text_encoder(rank_file)
+    texts = ["a \xa0 \xa0 b", "a\xa0 b \xa0c d", " x  y ", "<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>x", "<|endoftext", "a \x1c b\u2003 c \x85 d"]
+    for text in [t or "" for t in ODD] + texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text).ids
+
+
 def test_best_fit_closes_the_fullest():
     place = packing.best_fit(capacity=10, most_open=2)
     assert [place(n) for n in (6, 7, 8, 3, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0), (2, 8)]
@@ -136,16 +167,6 @@ def test_conversations_read_back(spark):
             for turn in (block.turns[i] for i in talk.turns):
                 assert turn.position == at
                 at += turn.end - turn.start
-def test_ids_equal_the_published_tokenizer(rank_file):
-    from tokenizers import Tokenizer
-
-    whole = Tokenizer.from_file(rank_file.replace(".tiktoken", ".json"))
-    encode = packing.text_encoder(rank_file)
-    texts = ["a \xa0 \xa0 b", "a\xa0 b \xa0c d", " x  y ", "<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>x", "<|endoftext", "a \x1c b\u2003 c \x85 d"]
-    for text in [t or "" for t in ODD] + texts:
-        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text).ids
-
-
                 assert sum(a.end - a.start for a in turn.attends) == at
 
 
@@ -199,8 +220,6 @@ def test_weak_parts_need_a_complement():
     assert find("0" * 23 + " " + "f" * 24) == [("hex", 24, 48)]
 
 
-def test_secret_columns_of_odd_rows(documents):
-    assert [r.secrets for r in credentials.find_secrets(documents(ODD)).collect()][:5] == [[]] * 5
 def test_a_candidate_does_not_complete_itself():
     # All addresses and credentials here are made up for the test.
     find, weak = credentials.span_finder(), "Zx81kQpL0vTn4RbYw2Ms"
@@ -212,3 +231,5 @@ def test_a_candidate_does_not_complete_itself():
     assert find(f"https://db.example/x?key={weak}") == [("linked", 25, 45)]
 
 
+def test_secret_columns_of_odd_rows(documents):
+    assert [r.secrets for r in credentials.find_secrets(documents(ODD)).collect()][:5] == [[]] * 5
