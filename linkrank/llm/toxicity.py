@@ -7,39 +7,39 @@ a rare or inflected expression is judged by the parts it has in common with
 known ones.  A document is judged by the length-normalised difference of the
 two log-likelihoods, of its most telling words and of the whole text.
 
-N-gram counts come from every labelled document.  For scoring they are summed
-into ``CELLS`` hash cells, so the model that goes to the executors has a fixed
-size however large the corpus is.
+N-gram counts come from every labelled document and stay exact, in a Spark table
+that grows with the corpus.  The n-grams of the corpus are joined with it once
+each; their scores are summed by word, and those of the words by document.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.hashing import NON_ALNUM, byte_texts, mixed
+from linkrank.llm.hashing import NON_ALNUM, byte_texts
 from linkrank.llm.labelled import fit_logistic, in_fold, labelled_texts, sampled, sigmoid, training_labels
-from linkrank.session import load_table
+from linkrank.operators.joins import lookup_join
+from linkrank.session import checkpoint_dir, load_table
 
 ORDER = 6
-CELLS = 1 << 19
 DISCOUNT = 0.75
 TOP_WORDS = 3
 FOLDS, HELD_OUT = 5, 0
-#: One of so many training documents calibrates the score instead of being counted.
+#: One of so many training documents is left out of the counts while the score is calibrated on it.
 CALIBRATION_FOLDS = 5
 CALIBRATION_ROWS = 20_000
-#: Columns of the cell table.
+#: Columns of the count table.
 COUNTS = ("gram_1", "gram_0", "context_1", "context_0", "follow_1", "follow_0", "shared", "shared_context", "shared_follow")
 
 
 class Model(NamedTuple):
-    cells: Broadcast
+    counts: DataFrame
     weights: np.ndarray
 
 
@@ -55,31 +55,31 @@ def splitter():
 
 
 def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the n-grams that end at each byte of the words and their end marks.
+    """The n-grams that end at each byte of the words and their end marks.
 
-    Returns the matrix of hashes by length - 1 (0 where a gram would begin
+    An n-gram is its bytes as one integer, the last byte lowest.
+    Returns the matrix of n-grams by length - 1 (0 where a gram would begin
     before the word's start mark), each byte's word, and the longest length.
     """
-    data = np.frombuffer(b"\x01" + b"\x02\x01".join(words) + b"\x02", np.uint8).astype(np.uint64)
+    data = np.frombuffer(b"\x01" + b"\x02\x01".join(words) + b"\x02", np.uint8).astype(np.int64)
     begin = np.flatnonzero(data == 1)
     word = np.cumsum(data == 1) - 1
     depth = np.arange(len(data)) - begin[word]
-    out = np.zeros((ORDER, len(data)), np.uint64)
-    total = np.zeros(len(data), np.uint64)
+    out = np.zeros((ORDER, len(data)), np.int64)
+    total = np.zeros(len(data), np.int64)
     for k in range(min(ORDER, len(data))):
-        total[k:] = mixed(total[k:] * np.uint64(0x9E3779B97F4A7C15) + data[: len(data) - k] + np.uint64(k + 1))
+        total[k:] += data[: len(data) - k] << (8 * k)
         out[k] = np.where(depth >= k, total, 0)
     return out, word, np.minimum(depth + 1, ORDER)
 
 
-def count_cells(texts: DataFrame) -> DataFrame:
-    """Kneser-Ney counts of labelled texts (text, label), one row per hash cell that has any.
+def count_grams(texts: DataFrame) -> DataFrame:
+    """Kneser-Ney counts of labelled texts (text, label), one row per n-gram or context.
 
     A byte's longest n-gram counts for its class.  Every different n-gram
     counts once for its suffix, whatever the class: that is the shared model.
     """
     split = splitter()
-    cell = lambda hashes: (hashes % np.uint64(CELLS)).astype(np.int32)
 
     def count(batches):
         for batch in batches:
@@ -91,118 +91,152 @@ def count_cells(texts: DataFrame) -> DataFrame:
                 continue
             g, word, top = grams(list(words))
             at = np.flatnonzero(top > 1)
-            n, none = np.array(list(words.values()), np.int64)[word[at]], np.zeros(len(g[0]), np.uint64)
+            n, none = np.array(list(words.values()), np.int64)[word[at]], np.zeros(len(g[0]), np.int64)
             for k in range(1, ORDER + 1):
                 own = at[top[at] >= k]
                 longest = top[own] == k
                 keys, first, inverse = np.unique(g[k - 1, own], return_index=True, return_inverse=True)
                 one = own[first]
-                columns = {"gram": keys.view(np.int64), "context": cell((g[k - 2] if k > 1 else none)[one - 1])}
-                columns["suffix"] = cell(g[k - 2, one]) if k > 1 else np.full(len(one), -1, np.int32)
-                columns["suffix_context"] = cell((g[k - 3] if k > 2 else none)[one - 1])
+                columns = {"gram": keys, "context": (g[k - 2] if k > 1 else none)[one - 1]}
+                columns["suffix"] = g[k - 2, one] if k > 1 else np.full(len(one), -1)
+                columns["suffix_context"] = (g[k - 3] if k > 2 else none)[one - 1]
                 columns |= {f"n{c}": np.bincount(inverse, n[top[at] >= k, c] * longest, len(keys)).astype(np.int64) for c in (0, 1)}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "gram long, context int, suffix int, suffix_context int, n0 long, n1 long"
+    schema = "gram long, context long, suffix long, suffix_context long, n0 long, n1 long"
     same = [F.min(c).alias(c) for c in ("context", "suffix", "suffix_context")]
     counted = texts.select("text", "label").mapInArrow(count, schema).groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *same)
     zero = F.lit(0).cast("long")
-    row = lambda where, **v: F.struct(F.col(where).alias("cell"), *[v.get(c, zero).cast("long").alias(c) for c in COUNTS])
+    row = lambda where, **v: F.struct(F.col(where).alias("key"), *[v.get(c, zero).cast("long").alias(c) for c in COUNTS])
     n0, n1, one = F.col("n0"), F.col("n1"), F.lit(1)
     inner = (n0 + n1 == 0).cast("long")
     rows = F.array(
-        F.struct(F.pmod("gram", F.lit(CELLS)).cast("int").alias("cell"), *[{"gram_0": n0, "gram_1": n1}.get(c, zero).alias(c) for c in COUNTS]),
+        row("gram", gram_0=n0, gram_1=n1),
         row("context", context_0=n0, context_1=n1, follow_0=F.signum(n0), follow_1=F.signum(n1), shared_follow=inner),
         row("suffix", shared=one),
         row("suffix_context", shared_context=F.when(F.col("suffix") >= 0, one).otherwise(zero)),
     )
-    return counted.select(F.inline(rows)).where("cell >= 0").groupBy("cell").agg(*[F.sum(c).alias(c) for c in COUNTS])
-
-
-def word_scorer(cells: np.ndarray):
-    """Return ``score(words)``: toxic minus ordinary log-likelihood of each word."""
-    gram, context, follow = cells[:, 0:2], cells[:, 2:4], cells[:, 4:6]
-    shared, shared_context, shared_follow = cells[:, 6], cells[:, 7], cells[:, 8]
-
-    def score(words: list[bytes]) -> np.ndarray:
-        g, word, top = grams(words)
-        at = np.flatnonzero(top > 1)
-        where, before, top, word = (g[:, at] % np.uint64(CELLS)).astype(np.int64), (g[:, at - 1] % np.uint64(CELLS)).astype(np.int64), top[at], word[at]
-        p = np.full(len(at), 1 / 256)
-        for k in range(1, ORDER):  # shared models of length k, for bytes whose own class has longer grams
-            c = before[k - 2] if k > 1 else np.zeros(len(at), np.int64)
-            total = np.maximum(shared_context[c], 1e-9)
-            lower = np.maximum(shared[where[k - 1]] - DISCOUNT, 0) / total + DISCOUNT * shared_follow[c] / total * p
-            p = np.where((k < top) & (shared_context[c] > 0), np.minimum(lower, 1), p)
-        own, c = where[top - 1, np.arange(len(at))], before[top - 2, np.arange(len(at))]
-        logs = []
-        for label in (0, 1):
-            total = np.maximum(context[c, 1 - label], 1e-9)
-            q = np.maximum(gram[own, 1 - label] - DISCOUNT, 0) / total + DISCOUNT * follow[c, 1 - label] / total * p
-            logs.append(np.log(np.where(context[c, 1 - label] > 0, np.minimum(q, 1), p) + 1e-12))
-        return np.bincount(word, logs[1] - logs[0], len(words))
-
-    return score
-
-
-def evidence_reader(cells: np.ndarray, kept: int = 300_000):
-    """Return ``read(texts) -> matrix``: the strongest words' and the text's normalised log-likelihood ratios."""
-    split, score, known = splitter(), word_scorer(cells), {}
-
-    def read(texts: list[bytes]) -> np.ndarray:
+    return counted.select(F.inline(rows)).where("key >= 0").groupBy("key").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def gram_scores(grams: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Toxic minus ordinary log-likelihood of the last byte of each n-gram; ``keys`` are sorted."""
+    counts = np.vstack([counts, np.zeros(len(COUNTS))])
+    top = sum((grams >= 1 << 8 * k).astype(int) for k in range(ORDER))
+
+    def found(wanted: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return counts[np.where(keys[at] == wanted, at, len(keys))].T
+
+    p = np.full(len(grams), 1 / 256)
+    for k in range(1, ORDER):  # shared models of length k, for bytes whose own class has longer grams
+        shared = found(grams & (1 << 8 * k) - 1)[6]
+        _, shared_context, shared_follow = found(grams >> 8 & (1 << 8 * (k - 1)) - 1)[6:]
+        total = np.maximum(shared_context, 1e-9)
+        lower = np.maximum(shared - DISCOUNT, 0) / total + DISCOUNT * shared_follow / total * p
+        p = np.where((k < top) & (shared_context > 0), np.minimum(lower, 1), p)
+    own, before, logs = found(grams), found(grams >> 8), []
+    for label in (0, 1):
+        context, follow = before[3 - label], before[5 - label]
+        total = np.maximum(context, 1e-9)
+        q = np.maximum(own[1 - label] - DISCOUNT, 0) / total + DISCOUNT * follow / total * p
+        logs.append(np.log(np.where(context > 0, np.minimum(q, 1), p) + 1e-12))
+    return logs[1] - logs[0]
+
+
+def document_words(docs: DataFrame) -> DataFrame:
+    """Distinct words of each document and how often they occur: doc_id, word, n; a null word if it has none."""
+    split = splitter()
+
+    def read(batches):
+        for batch in batches:
+            for small in range(0, len(batch), 512):
+                part = batch.slice(small, 512)
+                found = [Counter(split(t)) or {None: 0} for t in byte_texts(part["text"])]
+                row = np.repeat(np.arange(len(part)), [len(c) for c in found])
+                words, n = [w for c in found for w in c], [k for c in found for k in c.values()]
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row)), pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["doc_id", "word", "n"])
+
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, word binary, n long")
+
+
+def word_scores(words: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score of each distinct word (word, value) by exact n-gram counts."""
+
+    def take_apart(batches):
+        for batch in batches:
+            own = batch["word"].to_pylist()
+            if own:
+                g, word, top = grams(own)
+                at = np.flatnonzero(top > 1)
+                yield pa.RecordBatch.from_arrays([batch["word"].take(pa.array(word[at])), pa.array(g[top[at] - 1, at])], ["word", "gram"])
+
+    def score(batches):
+        for batch in batches:
+            entries = batch["entries"].flatten()
+            keys, first = np.unique(entries.field("key").to_numpy(), return_index=True)
+            table = np.column_stack([entries.field(c).to_numpy()[first] for c in COUNTS]).astype(float)
+            yield pa.RecordBatch.from_arrays([batch["gram"], pa.array(gram_scores(batch["gram"].to_numpy(), keys, table))], ["gram", "value"])
+
+    parts = words.mapInArrow(take_apart, "word binary, gram long").checkpoint()
+    gram, before = F.col("gram"), F.shiftright("gram", 8)
+    ends = lambda x: [x.bitwiseAND(F.lit((1 << 8 * k) - 1)) for k in range(ORDER + 1)]
+    wanted = parts.select("gram").distinct().select("gram", F.explode(F.array_distinct(F.array(*ends(gram), *ends(before)))).alias("key"))
+    entries = lookup_join(wanted, counts, on=["key"]).groupBy("gram").agg(F.collect_list(F.struct("key", *COUNTS)).alias("entries"))
+    # An n-gram none of whose parts was counted is as likely in either class.
+    known = entries.mapInArrow(score, "gram long, value double")
+    return lookup_join(parts, known, on=["gram"]).groupBy("word").agg(F.sum("value").alias("value"))
+
+
+def evidence(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per document (doc_id, x): the strongest words' and the text's normalised log-likelihood ratios."""
+    found = document_words(docs)
+    values = word_scores(found.where("word is not null").select("word").distinct(), counts).checkpoint()
+    # Null words have no score but keep their documents.
+    scored = lookup_join(found.where("word is not null"), values, on=["word"]).select("doc_id", "value", "n")
+    scored = scored.union(found.where("word is null").select("doc_id", F.lit(0.0), "n"))
+    kept = scored.groupBy("doc_id").agg(F.collect_list(F.struct("value", "n")).alias("words"))
+
+    def read(words):
         rows = []
-        for text in texts:
-            words = split(text)
-            new = list({w for w in words if w not in known})
-            if new:
-                if len(known) > kept:
-                    known.clear()
-                    new = list(set(words))
-                known.update(zip(new, score(new).tolist()))
-            values = np.fromiter(map(known.__getitem__, words), float, len(words))
-            best = np.sort(np.concatenate([np.zeros(TOP_WORDS), np.partition(values, -TOP_WORDS)[-TOP_WORDS:] if len(values) > TOP_WORDS else values]))[-TOP_WORDS:]
-            rows.append([*best, values.mean() if len(values) else 0.0, np.log1p(len(values))])
-        return np.array(rows, float).reshape(-1, TOP_WORDS + 2)
-
-    return read
+        for own in words:
+            values, n = (own.values.field(c).to_numpy() for c in ("value", "n"))
+            order = np.argsort(-values)[:TOP_WORDS]
+            best = np.repeat(values[order], np.minimum(n[order], TOP_WORDS))[:TOP_WORDS]
+            best = np.sort(np.concatenate([best, np.zeros(TOP_WORDS)]))[-TOP_WORDS:]
+            rows.append([*best, values @ n / max(n.sum(), 1), np.log1p(n.sum())])
+        return pa.array(rows, pa.list_(pa.float64()))
+
+    return kept.select("doc_id", F.arrow_udf(read, "array<double>", F.ArrowUDFType.SCALAR)("words").alias("x"))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Count n-grams of the labelled documents and calibrate the score on a part kept out of the counts."""
+    checkpoint_dir(docs.sparkSession)
     calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
-    counted = count_cells(labelled_texts(docs, labels.where(~calibrating))).toArrow()
-    cells = np.zeros((CELLS, len(COUNTS)), np.float32)
-    cells[counted["cell"].to_numpy()] = np.column_stack([counted[c].to_numpy() for c in COUNTS])
-    shared = docs.sparkSession.sparkContext.broadcast(cells)
-
-    def evidence(batches):
-        read = evidence_reader(shared.value)
-        for batch in batches:
-            x = read(byte_texts(batch["text"]))
-            yield pa.RecordBatch.from_pydict({"x": pa.array(list(x), pa.list_(pa.float64())), "label": batch["label"]})
-
-    held = labelled_texts(docs, sampled(labels.where(calibrating), CALIBRATION_ROWS)).select("text", "label")
-    known = held.mapInArrow(evidence, "x array<double>, label int").toArrow()
+    others = count_grams(labelled_texts(docs, labels.where(~calibrating))).checkpoint()
+    held = labelled_texts(docs, sampled(labels.where(calibrating), CALIBRATION_ROWS)).checkpoint()
+    known = evidence(held, others).join(held.select("doc_id", "label"), "doc_id").select("x", "label").toArrow()
     x = np.array(known["x"].to_pylist(), float).reshape(-1, TOP_WORDS + 2)
-    return Model(shared, fit_logistic(x, known["label"].to_numpy().astype(float)))
+    weights = fit_logistic(x, known["label"].to_numpy().astype(float))
+    return Model(others, weights)
 
 
-def toxicity_score(text: Column, model: Model) -> Column:
-    """Probability that a text is toxic, from 0 to 1; null and empty texts are scored too."""
-    cells, weights, readers = model.cells, model.weights, []
+def with_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Add the probability that a text is toxic, from 0 to 1; null and empty texts are scored too."""
+    weights = model.weights
 
-    def batch(texts):
-        if not readers:
-            readers.append(evidence_reader(cells.value))
-        x = readers[0](byte_texts(texts))
+    def batch(x):
+        x = np.array(x.to_pylist(), float).reshape(-1, TOP_WORDS + 2)
         return pa.array(sigmoid(np.column_stack([x, np.ones(len(x))]) @ weights))
 
-    return F.arrow_udf(batch, "double", F.ArrowUDFType.SCALAR)(text)
+    scores = evidence(docs, model.counts).select("doc_id", F.arrow_udf(batch, "double", F.ArrowUDFType.SCALAR)("x").alias(name))
+    return docs.join(scores, "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out fold's labels."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
     model = train(docs, training_labels(load_table(spark, folder, "labels"), "toxic", FOLDS, HELD_OUT))
-    scored = docs.select("doc_id", in_fold(F.col("doc_id"), FOLDS, HELD_OUT).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    scored = with_toxicity(docs, model).select("doc_id", in_fold(F.col("doc_id"), FOLDS, HELD_OUT).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

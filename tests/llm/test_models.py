@@ -37,7 +37,7 @@ def test_toxicity_finds_inflected_words(spark):
     insult = lambda text, rng: [*text[:5], *(f"grolk{rng.choice('aeiou')}{rng.choice('nrst')}" for _ in range(3)), *text[5:]]
     rows = corpus(spark, insult)
     model = toxicity.train(rows, training_labels(rows, "label", 5, 0))
-    assert accuracy(rows.withColumn("score", toxicity.toxicity_score(F.col("text"), model)), 5, 0) > 0.9
+    assert accuracy(toxicity.with_toxicity(rows, model), 5, 0) > 0.9
 
 
 def test_grams_of_the_shortest_word():
@@ -49,5 +49,10 @@ def test_models_without_labels_still_score(spark):
     rows = corpus(spark, lambda text, rng: text)
     none = training_labels(rows.where("false"), "label", 4, 2)
     quality = rows.select(quality_model.quality_score(F.col("text"), quality_model.train(rows, none)).alias("s"))
-    toxic = rows.select(toxicity.toxicity_score(F.col("text"), toxicity.train(rows, none)).alias("s"))
+    toxic = toxicity.with_toxicity(rows, toxicity.train(rows, none), "s").select("s")
     assert all(0 <= r.s <= 1 for r in quality.union(toxic).collect())
+
+
+def test_different_grams_have_different_keys():
+    grams, _, longest = toxicity.grams([b"abcdef"])
+    assert [int(grams[n - 1, i]).to_bytes(n, "big") for i, n in enumerate(longest)] == [b"\x01abcdef\x02"[max(0, i - 5) : i + 1] for i in range(8)]
