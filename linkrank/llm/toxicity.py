@@ -211,7 +211,7 @@ def evidence(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Count n-grams of the labelled documents and calibrate the score on a part kept out of the counts."""
+    """Calibrate the score on a part kept out of the counts, then count the n-grams of all labelled documents."""
     checkpoint_dir(docs.sparkSession)
     calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
     others = count_grams(labelled_texts(docs, labels.where(~calibrating))).checkpoint()
@@ -219,7 +219,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     known = evidence(held, others).join(held.select("doc_id", "label"), "doc_id").select("x", "label").toArrow()
     x = np.array(known["x"].to_pylist(), float).reshape(-1, TOP_WORDS + 2)
     weights = fit_logistic(x, known["label"].to_numpy().astype(float))
-    return Model(others, weights)
+    return Model(count_grams(labelled_texts(docs, labels)).checkpoint(), weights)
 
 
 def with_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:

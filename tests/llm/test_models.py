@@ -56,3 +56,12 @@ def test_models_without_labels_still_score(spark):
 def test_different_grams_have_different_keys():
     grams, _, longest = toxicity.grams([b"abcdef"])
     assert [int(grams[n - 1, i]).to_bytes(n, "big") for i, n in enumerate(longest)] == [b"\x01abcdef\x02"[max(0, i - 5) : i + 1] for i in range(8)]
+
+
+def test_toxicity_counts_every_labelled_text_exactly(spark):
+    # Made-up words, each in one text only.
+    rows = spark.createDataFrame([(i, f"q{i:04d}", i % 2) for i in range(200)], "doc_id long, text string, label int")
+    counts = {r.key: r for r in toxicity.train(rows, rows.select("doc_id", "label")).counts.collect()}
+    for i in range(200):
+        whole = int.from_bytes(b"\x01q%04d" % i, "big")
+        assert (counts[whole].gram_0, counts[whole].gram_1) == (1 - i % 2, i % 2)
