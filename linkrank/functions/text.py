@@ -8,6 +8,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ def crawl_folder_date(path: Column) -> Column:
 
 
 def has_bom(value: Column, line_no: Column) -> Column:
-    """A byte-order mark to drop: at the start of line 1 (or of any unnumbered line)."""
-    return value.startswith(BOM) & (line_no.isNull() | (line_no == 1))
+    """A byte-order mark to drop: at the start of line 1."""
+    return value.startswith(BOM) & F.coalesce(line_no == 1, F.lit(False))
 
 
 def raw_line_kind(value: Column, line_no: Column) -> Column:
@@ -98,8 +100,31 @@ def java_double(text: Column) -> Column:
 
 
 def java_double_text(x: Column) -> Column:
-    """Shortest Java-style text of a double (``0.15``, ``3.6E-5``, ``Infinity``)."""
-    return x.cast("string")
+    """Shortest Java-style text of a double (``0.15``, ``3.6E-5``, ``Infinity``).
+
+    Java before release 19 prints some numbers in E-notation with digits that are
+    not needed (``5.6843418860808015E-14``).  Those are rounded to the fewest digits
+    that still read back as the same number.  From 1E17 on, the last of 17 digits can
+    be one off from the nearest.
+    """
+    text = x.cast("string")
+    digits, power = F.substring_index(text, "E", 1).cast("decimal(20,18)"), F.substring_index(text, "E", -1).cast("int")
+
+    def written(number: Column) -> Column:
+        plain, ten = F.regexp_replace(number.cast("string"), r"(\.[0-9]+?)0*$", "$1"), r"^(-?1)0\."
+        return F.concat(F.regexp_replace(plain, ten, "$1."), F.lit("E"), power + plain.rlike(ten).cast("int"))
+
+    shorter = [written(F.round(digits, k)) for k in range(1, 17)]
+    # More numbers read back as a power of two from above it than from below.
+    half = F.when(x < 0, F.lit(Decimal("-5E-16"))).otherwise(F.lit(Decimal("5E-16")))
+    shorter.insert(15, written(F.round((digits + half).cast("decimal(20,18)"), 15)))
+    reads_back = [t.cast("double") == x for t in shorter]
+    # Fewer digits never read back where more don't, so most numbers need few tries.
+    shortest = F.coalesce(*[F.when(same, t) for same, t in zip(reads_back[:14], shorter)])
+    fixed = F.when(reads_back[13], shortest)
+    for same, t in zip(reads_back[14:], shorter[14:]):
+        fixed = fixed.when(same, t)
+    return F.when(F.contains(text, F.lit("E")), fixed.otherwise(text)).otherwise(text)
 
 
 def narrow(x: Column) -> Column:

@@ -15,6 +15,8 @@ from linkrank.functions import text
 from linkrank.functions.unicode import folded
 from linkrank.operators import graph
 from linkrank.operators import rank as rank_ops
+from linkrank.operators.components import connected_components
+from linkrank.operators.joins import lookup_join
 from linkrank.sources import edge_lines as el
 
 DAY_MICROS = 86_400_000_000
@@ -195,3 +197,15 @@ def top_by(df: DataFrame, order, limit: int) -> DataFrame:
     """First ``limit`` rows in ``order`` with a 1-based ``pos``."""
     top = df.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"), "*")
+
+
+def graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """The separate islands of the graph: ``node, component, nodes``.
+
+    A component is named after its smallest node and comes with its size.
+    """
+    pairs = edge_table(spark, root).distinct().persist()
+    joined = connected_components(pairs, "src", "dst")
+    alone = graph.vertex_set(pairs).join(joined.select("node"), "node", "left_anti").select("node", F.col("node").alias("component"))
+    members = joined.unionByName(alone)
+    return lookup_join(members, members.groupBy("component").agg(F.count(F.lit(1)).alias("nodes")), ["component"]).select("node", "component", "nodes")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank import session
 from linkrank.functions.unicode import nfc_normalized
+from linkrank.functions.urls import page_address, resolved, trimmed
 from linkrank.plans import pagerank as pr
 
 SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
@@ -257,6 +258,27 @@ def page_href_ranking(spark: SparkSession, root: str) -> DataFrame:
     return pr.narrowed_ranking(ranks)
 
 
+def addressed_links(links: DataFrame) -> DataFrame:
+    """Links with both ends as full page addresses: ``link_id, src, dst, crawled``.
+
+    Link targets are resolved as a browser does on the page that holds them; a
+    missing or blank one is null.
+    """
+    page, target = F.nullif(trimmed(F.col("src")), F.lit("")), F.nullif(trimmed(F.col("dst")), F.lit(""))
+    full = links.select("link_id", resolved(page, page).alias("src"), target.alias("dst"), "crawled")
+    return full.select("link_id", page_address(F.col("src")).alias("src"), page_address(resolved(F.col("dst"), F.col("src"))).alias("dst"), "crawled")
+
+
+def crawl_frontier_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Web pages by rank with their latest fetch, null for pages that were linked to but never fetched."""
+    links = addressed_links(unique_links(links_table(spark, root))).persist()
+    on_web = lambda url: F.col(url).rlike("^https?:")
+    edges = latest_fetch_links(links).where(on_web("src") & on_web("dst")).select("src", "dst")
+    ranks = pr.narrowed_ranking(pr.pagerank(edges, 0.85, 2, keep_sink=False))
+    fetches = links.where("src is not null").groupBy(F.col("src").alias("node")).agg(F.max("crawled").alias("last_crawled"))
+    return ranks.join(fetches, "node", "left").select(F.col("node").alias("page"), "rank", "last_crawled")
+
+
 def dropped_id_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many current rows the page ranking drops for null or empty ids."""
     cur = current_links(links_table(spark, root))

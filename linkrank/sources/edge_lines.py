@@ -17,11 +17,13 @@ Rules applied to every line:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkrank import session
 from linkrank.functions import text
+from linkrank.operators.joins import lookup_join
 
 LINES_SCHEMA = T.StructType(
     [
@@ -39,22 +41,36 @@ EDGE_SCHEMA = T.StructType(
 MALFORMED_KINDS = ("no_tab", "extra_field", "empty_id", "comma_id")
 
 
-def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_edge_lines(spark: SparkSession, path: str, *, numbered: bool = True) -> DataFrame:
     """Read a folder tree (or one file) of edge-list text files as lines.
 
-    Compressed files (``.gz``, ``.bz2`` ...) are decoded by extension, and
-    Spark's file listing already skips names starting with ``_`` or ``.``.
-    Line numbers are not known for plain files, so ``line_no`` is null; each
-    physical line is then its own row and a leading byte-order mark is removed
-    from any line.
+    Lines end at LF, CR LF or a lone CR.  Compressed files (``.gz``, ``.bz2`` ...)
+    are decoded by extension, and Spark's file listing already skips names
+    starting with ``_`` or ``.``.
+
+    ``line_no`` counts every line of its file from 1.  Large plain files are read
+    in several blocks at once, so the lines are checkpointed as read and numbered
+    from the line counts of the blocks before theirs.  Without ``numbered`` that
+    step is left out and ``line_no`` is null.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
-    return raw.select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("path"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value"),
+        "value",
         F.col("_metadata.file_modification_time").alias("landed"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
+    if not numbered:
+        return raw.select("path", F.lit(None).cast("bigint").alias("line_no"), "value", "landed")
+    session.checkpoint_dir(spark)
+    read = raw.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    blocks = read.groupBy("path", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("row").alias("first_row"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    first_lines = blocks.select("path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first_row") + 1).alias("shift"))
+    lines = lookup_join(read, first_lines, ["path", "block"]).withColumn("line_no", F.col("row") + F.col("shift"))
+    # Reading takes one mark off the start of a file; the line rules expect to do that.
+    second_mark = (F.col("line_no") == 1) & F.col("value").startswith(text.BOM)
+    value = F.when(second_mark, F.concat(F.lit(text.BOM), "value")).otherwise(F.col("value"))
+    return lines.select("path", "line_no", value.alias("value"), "landed")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -126,6 +142,17 @@ def malformed_lines(lines: DataFrame, *, reject_commas: bool = False) -> DataFra
     )
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line that is neither blank nor a comment: ``path, line_no, src, dst, reason``.
+
+    ``reason`` is null for an edge; for other lines it says why there are no ids.
+    """
+    kind = F.col("kind")
+    return classify_lines(lines).filter(~kind.isin("blank", "comment")).select(
+        "path", "line_no", "src", "dst", F.when(kind != "valid", kind).alias("reason")
+    )
+
+
 def drop_comments(lines: DataFrame) -> DataFrame:
     """Remove lines whose very first character is '#'; nothing else changes."""
     return lines.filter(~F.col("value").startswith("#"))
@@ -154,7 +181,7 @@ def split_edges(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
 
 def read_edge_list(spark: SparkSession, path: str, *, reject_commas: bool = False) -> DataFrame:
     """Load edge-list files (a folder tree, compressed or not) as ``src, dst``."""
-    return edges_of_lines(read_edge_lines(spark, path), reject_commas=reject_commas)
+    return edges_of_lines(read_edge_lines(spark, path, numbered=False), reject_commas=reject_commas)
 
 
 def check_edges(edges: DataFrame) -> DataFrame:
