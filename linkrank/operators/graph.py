@@ -7,6 +7,8 @@ map-side and never sends its raw edges to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,17 +88,18 @@ def dangling_nodes(edges: DataFrame) -> DataFrame:
     return d.filter(F.col("out_degree") == 0).select("node", "in_degree")
 
 
-def adjacency_lists(edges: DataFrame) -> DataFrame:
-    """Targets per source, repeats kept, sorted by code point: ``node, links``.
+def adjacency_lists(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Targets per source, repeats kept, sorted by code point: ``keys..., node, links``.
 
     Repeated edges are counted before the shuffle, so a hub's row is built
     from its distinct targets and expanded only at the end.
     """
-    pairs = edge_pairs(edges)
-    grouped = pairs.groupBy(F.col("src").alias("node")).agg(
+    pairs = edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+    grouped = pairs.groupBy(*keys, F.col("src").alias("node")).agg(
         F.sort_array(F.collect_list(F.struct("dst", "copies"))).alias("targets")
     )
     return grouped.select(
+        *keys,
         "node",
         F.flatten(
             F.transform("targets", lambda t: F.array_repeat(t["dst"], t["copies"].cast("int")))

@@ -133,6 +133,8 @@ class RankGraph:
         share survives the join, carrying the old rank through unchanged.
         """
         keys = self.keys
+        # With parameters per graph, each damping of a graph is a ranking of its own.
+        ranking = [*keys, "d"] if self.per_graph_iterations else keys
         senders = state.select(*keys, F.col("node").alias("src"), "rank", "d", "k_max")
         if self.broadcast:
             sent = self.links.join(F.broadcast(senders), on=[*keys, "src"])
@@ -158,12 +160,8 @@ class RankGraph:
             "d",
             "k_max",
         )
-        agg = shares.groupBy(*keys, "node").agg(
-            F.sum("share").alias("received"),
-            F.max("own").alias("own"),
-            F.max("d").alias("d"),
-            F.max("k_max").alias("k_max"),
-        )
+        constant = [F.max(c).alias(c) for c in ("d", "k_max") if c not in ranking]
+        agg = shares.groupBy(*ranking, "node").agg(F.sum("share").alias("received"), F.max("own").alias("own"), *constant)
         updated = F.col("d") * F.col("received") + (F.lit(1.0) - F.col("d"))
         if self.per_graph_iterations:
             agg = agg.filter(active | F.col("own").isNotNull())
@@ -181,17 +179,18 @@ class RankGraph:
             return state.checkpoint(eager=True)
         return state
 
-    def history(self, iterations: int | None = None, *, keep: bool = False) -> list[DataFrame]:
+    def history(self, iterations: int | None = None, *, keep: bool = False, drop_finished: bool = False) -> list[DataFrame]:
         """States for iterations 0..K: ``keys, node, rank, d, k_max``.
 
         With ``keep`` every state is cached and materialised as it is made,
         for callers that read all of them (deltas, histories, snapshots).
+        ``drop_finished`` leaves rankings out of the states after their own count.
         """
         total = self.max_iterations if iterations is None else iterations
         state = self._materialise(self.initial) if keep else self.initial
         states = [state]
         for k in range(1, total + 1):
-            state = self.step(state, k)
+            state = self.step(state.where(F.col("k_max") >= k) if drop_finished else state, k)
             state = self._materialise(state) if keep else self._cut(state, k)
             states.append(state)
         return states
@@ -257,7 +256,8 @@ def prepare(
 
     ``edges`` has ``keys..., src, dst``.  Per-graph parameters come either
     from the scalars ``damping``/``iterations`` (clamped) or from ``params``
-    with ``keys..., d, k_max`` (already clamped, NaN removed).  ``initial``
+    with ``keys..., d, k_max`` (already clamped, NaN removed); a graph with several
+    dampings is ranked for each of them, over the same links.  ``initial``
     (``keys..., node, rank``) replaces the ``d / N`` start, e.g. to resume
     from a snapshot; ``extra_nodes`` (``keys..., node``) adds nodes without
     out-edges that no edge mentions.
@@ -287,7 +287,6 @@ def prepare(
     )
     nodes = keep_cached(nodes)
     node_count, hubs, node_bytes = nodes.agg(F.count(F.lit(1)), F.count(F.when(F.col("nb") > 1, 1)), F.sum(row_bytes(nodes))).first()
-    broadcast = node_count <= broadcast_nodes and (node_bytes or 0) <= BROADCAST_BYTES
     graphs = _graph_table(nodes, keys)
     sink_nodes = graphs.filter("has_dangling").select(
         *keys, F.lit(SINK).alias("node"), F.lit(None).cast("bigint").alias("out_degree"),
@@ -307,7 +306,11 @@ def prepare(
         per_graph = True
         graph_info = graphs.join(params.select(*keys, "d", "k_max"), on=keys)
         k_max = graph_info.agg(F.max("k_max")).first()[0] or 0
-    small = (not keys) or graph_info.count() <= BROADCAST_GRAPHS
+    rankings = graph_info.count() if keys else 1
+    small = rankings <= BROADCAST_GRAPHS
+    # A state has a row for each node and damping of its graph.
+    copies = 1 if params is None else max(1, params.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1)
+    broadcast = node_count * copies <= broadcast_nodes and (node_bytes or 0) * copies <= BROADCAST_BYTES
 
     real = _with_source_degrees(pairs, nodes, keys, hubs).select(
         *keys,

@@ -138,9 +138,10 @@ def write_state(state: DataFrame, path: str, mode: str = "errorifexists") -> Non
     state_lines(state).select("value").write.mode(mode).text(path)
 
 
-def ranking_lines(ranking: DataFrame) -> DataFrame:
-    """``rank TAB node`` text for a ``rank, node`` frame."""
+def ranking_lines(ranking: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``rank TAB node`` text for a ``keep..., rank, node`` frame."""
     return ranking.select(
+        *keep,
         F.concat(text.java_double_text(F.col("rank")), F.lit("\t"), F.col("node")).alias("value"),
         "rank",
         "node",
