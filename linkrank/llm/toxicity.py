@@ -8,13 +8,15 @@ known ones.  A document is judged by the length-normalised difference of the
 two log-likelihoods, of its most telling words and of the whole text.
 
 N-gram counts come from every labelled document and stay exact, in a Spark table
-that grows with the corpus.  The n-grams of the corpus are joined with it once
-each; their scores are summed by word, and those of the words by document.
+that grows with the corpus.  Each different n-gram of the texts is scored once, beside
+the counts of the n-grams that it shares its middle with.  Texts are then read with the
+table of these scores at hand or, where that is too large, by way of their words.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.hashing import NON_ALNUM, byte_texts
-from linkrank.llm.labelled import fit_logistic, in_fold, labelled_texts, sampled, sigmoid, training_labels
-from linkrank.operators.joins import lookup_join
+from linkrank.llm.labelled import fit_logistic, in_fold, sampled, sigmoid, training_labels
+from linkrank.operators.joins import BROADCAST_BYTES, lookup_join
 from linkrank.session import checkpoint_dir, load_table
 
 ORDER = 6
@@ -73,12 +75,8 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, word, np.minimum(depth + 1, ORDER)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """Kneser-Ney counts of labelled texts (text, label), one row per n-gram or context.
-
-    A byte's longest n-gram counts for its class.  Every different n-gram
-    counts once for its suffix, whatever the class: that is the shared model.
-    """
+def count_words(texts: DataFrame) -> DataFrame:
+    """Distinct words of labelled texts (text, label) and how often each class has them: word, n0, n1."""
     split = splitter()
 
     def count(batches):
@@ -87,40 +85,61 @@ def count_grams(texts: DataFrame) -> DataFrame:
             for text, label in zip(byte_texts(batch["text"]), batch["label"].to_pylist()):
                 for w in split(text):
                     words.setdefault(w, [0, 0])[label] += 1
-            if not words:
+            n = np.array([*words.values()], np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array([*words], pa.binary()), pa.array(n[:, 0]), pa.array(n[:, 1])], ["word", "n0", "n1"])
+
+    counted = texts.select("text", "label").mapInArrow(count, "word binary, n0 long, n1 long")
+    return counted.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+
+
+def shorter(gram: Column) -> Column:
+    """An n-gram without its first byte; -1 for a single byte."""
+    found = F.lit(-1).cast("long")
+    for k in range(1, ORDER):
+        found = F.when(gram >= 1 << 8 * k, gram.bitwiseAND(F.lit((1 << 8 * k) - 1))).otherwise(found)
+    return found
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """Kneser-Ney counts of labelled texts (text, label), one row per n-gram or context.
+
+    A byte's longest n-gram counts for its class.  Every different n-gram
+    counts once for its suffix, whatever the class: that is the shared model.
+    """
+
+    def take_apart(batches):
+        for batch in batches:
+            if not len(batch):
                 continue
-            g, word, top = grams(list(words))
+            g, word, top = grams(batch["word"].to_pylist())
             at = np.flatnonzero(top > 1)
-            n, none = np.array(list(words.values()), np.int64)[word[at]], np.zeros(len(g[0]), np.int64)
+            n = np.column_stack([batch["n0"].to_numpy(), batch["n1"].to_numpy()])[word[at]]
             for k in range(1, ORDER + 1):
-                own = at[top[at] >= k]
-                longest = top[own] == k
-                keys, first, inverse = np.unique(g[k - 1, own], return_index=True, return_inverse=True)
-                one = own[first]
-                columns = {"gram": keys, "context": (g[k - 2] if k > 1 else none)[one - 1]}
-                columns["suffix"] = g[k - 2, one] if k > 1 else np.full(len(one), -1)
-                columns["suffix_context"] = (g[k - 3] if k > 2 else none)[one - 1]
-                columns |= {f"n{c}": np.bincount(inverse, n[top[at] >= k, c] * longest, len(keys)).astype(np.int64) for c in (0, 1)}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "gram long, context long, suffix long, suffix_context long, n0 long, n1 long"
-    same = [F.min(c).alias(c) for c in ("context", "suffix", "suffix_context")]
-    counted = texts.select("text", "label").mapInArrow(count, schema).groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *same)
+                long_enough = top[at] >= k
+                own = at[long_enough]
+                keys, inverse = np.unique(g[k - 1, own], return_inverse=True)
+                sums = [np.bincount(inverse, n[long_enough, c] * (top[own] == k), len(keys)).astype(np.int64) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *sums)], ["gram", "n0", "n1"])
+
+    counted = count_words(texts).mapInArrow(take_apart, "gram long, n0 long, n1 long").groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    counted = counted.withColumn("suffix", shorter(F.col("gram")))
     zero = F.lit(0).cast("long")
-    row = lambda where, **v: F.struct(F.col(where).alias("key"), *[v.get(c, zero).cast("long").alias(c) for c in COUNTS])
-    n0, n1, one = F.col("n0"), F.col("n1"), F.lit(1)
+    row = lambda key, **v: F.struct(key.alias("key"), *[v.get(c, zero).cast("long").alias(c) for c in COUNTS])
+    n0, n1, suffix, one = F.col("n0"), F.col("n1"), F.col("suffix"), F.lit(1)
     inner = (n0 + n1 == 0).cast("long")
     rows = F.array(
-        row("gram", gram_0=n0, gram_1=n1),
-        row("context", context_0=n0, context_1=n1, follow_0=F.signum(n0), follow_1=F.signum(n1), shared_follow=inner),
-        row("suffix", shared=one),
-        row("suffix_context", shared_context=F.when(F.col("suffix") >= 0, one).otherwise(zero)),
+        row(F.col("gram"), gram_0=n0, gram_1=n1),
+        row(F.shiftright("gram", 8), context_0=n0, context_1=n1, follow_0=F.signum(n0), follow_1=F.signum(n1), shared_follow=inner),
+        row(suffix, shared=one),
+        row(F.when(suffix < 0, suffix).otherwise(F.shiftright(suffix, 8)), shared_context=one),
     )
     return counted.select(F.inline(rows)).where("key >= 0").groupBy("key").agg(*[F.sum(c).alias(c) for c in COUNTS])
 
 
 def gram_scores(grams: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Toxic minus ordinary log-likelihood of the last byte of each n-gram; ``keys`` are sorted."""
+    if not len(keys):
+        return np.zeros(len(grams))
     counts = np.vstack([counts, np.zeros(len(COUNTS))])
     top = sum((grams >= 1 << 8 * k).astype(int) for k in range(ORDER))
 
@@ -144,94 +163,159 @@ def gram_scores(grams: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.n
     return logs[1] - logs[0]
 
 
-def document_words(docs: DataFrame) -> DataFrame:
-    """Distinct words of each document and how often they occur: doc_id, word, n; a null word if it has none."""
+def longest_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The longest n-gram at each byte of the words, and the number of its word."""
+    if not words:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    g, word, top = grams(words)
+    at = np.flatnonzero(top > 1)
+    return g[top[at] - 1, at], word[at]
+
+
+def text_grams(docs: DataFrame) -> DataFrame:
+    """The different longest n-grams of all texts: gram."""
+    split = splitter()
+
+    def read(batches):
+        for batch in batches:
+            words = {w for text in byte_texts(batch["text"]) for w in split(text)}
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(longest_grams([*words])[0]))], ["gram"])
+
+    return docs.select("text").mapInArrow(read, "gram long").distinct()
+
+
+def gram_values(wanted: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score of each n-gram by exact counts: gram, value.
+
+    An n-gram needs the counts of its own ends and of those of its context.  All of
+    these but the ones of one or two bytes, of which there are few, share the two
+    bytes before the last, so rows are brought together by them.
+    """
+    short = counts.where(F.col("key") < 1 << 16).toArrow()
+    middle = lambda gram, last: F.shiftright(gram, 8 * last).bitwiseAND(F.lit(0xFFFF))
+    key, nothing = F.col("key"), [F.lit(None).cast("long").alias(c) for c in COUNTS]
+    both = F.explode(F.array_distinct(F.array(middle(key, 0), middle(key, 1)))).alias("middle")
+    rows = counts.select(both, F.lit(False).alias("wanted"), "key", *COUNTS)
+    rows = rows.unionAll(wanted.select(middle(F.col("gram"), 1), F.lit(True), F.col("gram"), *nothing))
+
+    def score(batches):
+        tables, keys, table = [pa.table({c: short[c] for c in ("key", *COUNTS)})], None, None
+        for batch in batches:
+            asked = batch["wanted"]
+            known = batch.filter(pa.compute.invert(asked))
+            if len(known):
+                tables.append(pa.table({c: known[c] for c in ("key", *COUNTS)}))
+            own = batch["key"].filter(asked).to_numpy()
+            if len(own):
+                if keys is None:
+                    found = pa.concat_tables(tables)
+                    keys, first = np.unique(found["key"].to_numpy(), return_index=True)
+                    table = np.column_stack([found[c].to_numpy()[first] for c in COUNTS]).astype(float)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(gram_scores(own, keys, table))], ["gram", "value"])
+
+    return rows.repartition("middle").sortWithinPartitions("wanted").drop("middle").mapInArrow(score, "gram long, value double")
+
+
+def word_evidence(values: np.ndarray, n: np.ndarray) -> list[float]:
+    """A text's strongest words and its length-normalised log-likelihood ratio, from its words' scores and counts."""
+    order = np.argsort(-values, kind="stable")[:TOP_WORDS]
+    best = np.repeat(values[order], np.minimum(n[order], TOP_WORDS))[:TOP_WORDS]
+    best = np.sort(np.concatenate([best, np.zeros(TOP_WORDS)]))[-TOP_WORDS:]
+    return [*best, values @ n / max(n.sum(), 1), np.log1p(n.sum())]
+
+
+def text_reader(grams: np.ndarray, values: np.ndarray, kept: int = 300_000) -> Callable[[pa.Array], list[list[float]]]:
+    """Return a function that gives the evidence of texts by a table of n-gram scores; ``grams`` are sorted."""
+    split, known = splitter(), {}
+
+    def read(texts: pa.Array) -> list[list[float]]:
+        found = [Counter(split(t)) for t in byte_texts(texts)]
+        if len(known) > kept:
+            known.clear()
+        new = [*{w for c in found for w in c if w not in known}]
+        own, word = longest_grams(new)
+        at = np.minimum(np.searchsorted(grams, own), max(0, len(grams) - 1))
+        scores = np.where(grams[at] == own, values[at], 0.0) if len(grams) else np.zeros(len(own))
+        known.update(zip(new, np.bincount(word, scores, len(new)).tolist()))
+        return [word_evidence(np.array([known[w] for w in c], float), np.array([*c.values()], np.int64)) for c in found]
+
+    return read
+
+
+def _joined_evidence(docs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Evidence where the table of n-gram scores is too large for a task: words are scored by a join, then texts."""
     split = splitter()
 
     def read(batches):
         for batch in batches:
             for small in range(0, len(batch), 512):
                 part = batch.slice(small, 512)
-                found = [Counter(split(t)) or {None: 0} for t in byte_texts(part["text"])]
+                found = [Counter(split(t)) for t in byte_texts(part["text"])]
                 row = np.repeat(np.arange(len(part)), [len(c) for c in found])
                 words, n = [w for c in found for w in c], [k for c in found for k in c.values()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row)), pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["doc_id", "word", "n"])
+                yield pa.RecordBatch.from_arrays([part["content"].take(pa.array(row)), pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["content", "word", "n"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, word binary, n long")
+    def take_apart(batches):
+        for batch in batches:
+            own, word = longest_grams(batch["word"].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["word"].take(pa.array(word)), pa.array(own)], ["word", "gram"])
 
+    def judge(words):
+        return pa.array([word_evidence(*(own.values.field(c).to_numpy() for c in ("value", "n"))) for own in words], pa.list_(pa.float64()))
 
-def word_scores(words: DataFrame, counts: DataFrame) -> DataFrame:
-    """Score of each distinct word (word, value) by exact n-gram counts."""
+    content = F.sha2(F.coalesce("text", F.lit("")), 256)
+    words = docs.select(content.alias("content"), "text").distinct().mapInArrow(read, "content string, word binary, n long")
+    scores = words.select("word").distinct().mapInArrow(take_apart, "word binary, gram long").join(values, "gram").groupBy("word").agg(F.sum("value").alias("value"))
+    texts = words.join(scores, "word").groupBy("content").agg(F.collect_list(F.struct("value", "n")).alias("words"))
+    found = texts.select("content", F.arrow_udf(judge, "array<double>", F.ArrowUDFType.SCALAR)("words").alias("found"))
+    joined = docs.alias("docs").join(found, content == F.col("content"), "left")
+    return joined.select("docs.*", F.coalesce("found", F.array(*[F.lit(0.0)] * (TOP_WORDS + 2))).alias(name))
 
-    def take_apart(batches):
-        for batch in batches:
-            own = batch["word"].to_pylist()
-            if own:
-                g, word, top = grams(own)
-                at = np.flatnonzero(top > 1)
-                yield pa.RecordBatch.from_arrays([batch["word"].take(pa.array(word[at])), pa.array(g[top[at] - 1, at])], ["word", "gram"])
 
-    def score(batches):
-        for batch in batches:
-            entries = batch["entries"].flatten()
-            keys, first = np.unique(entries.field("key").to_numpy(), return_index=True)
-            table = np.column_stack([entries.field(c).to_numpy()[first] for c in COUNTS]).astype(float)
-            yield pa.RecordBatch.from_arrays([batch["gram"], pa.array(gram_scores(batch["gram"].to_numpy(), keys, table))], ["gram", "value"])
-
-    parts = words.mapInArrow(take_apart, "word binary, gram long").checkpoint()
-    gram, before = F.col("gram"), F.shiftright("gram", 8)
-    ends = lambda x: [x.bitwiseAND(F.lit((1 << 8 * k) - 1)) for k in range(ORDER + 1)]
-    wanted = parts.select("gram").distinct().select("gram", F.explode(F.array_distinct(F.array(*ends(gram), *ends(before)))).alias("key"))
-    entries = lookup_join(wanted, counts, on=["key"]).groupBy("gram").agg(F.collect_list(F.struct("key", *COUNTS)).alias("entries"))
-    # An n-gram none of whose parts was counted is as likely in either class.
-    known = entries.mapInArrow(score, "gram long, value double")
-    return lookup_join(parts, known, on=["gram"]).groupBy("word").agg(F.sum("value").alias("value"))
-
-
-def evidence(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per document (doc_id, x): the strongest words' and the text's normalised log-likelihood ratios."""
-    found = document_words(docs)
-    values = word_scores(found.where("word is not null").select("word").distinct(), counts).checkpoint()
-    # Null words have no score but keep their documents.
-    scored = lookup_join(found.where("word is not null"), values, on=["word"]).select("doc_id", "value", "n")
-    scored = scored.union(found.where("word is null").select("doc_id", F.lit(0.0), "n"))
-    kept = scored.groupBy("doc_id").agg(F.collect_list(F.struct("value", "n")).alias("words"))
-
-    def read(words):
-        rows = []
-        for own in words:
-            values, n = (own.values.field(c).to_numpy() for c in ("value", "n"))
-            order = np.argsort(-values)[:TOP_WORDS]
-            best = np.repeat(values[order], np.minimum(n[order], TOP_WORDS))[:TOP_WORDS]
-            best = np.sort(np.concatenate([best, np.zeros(TOP_WORDS)]))[-TOP_WORDS:]
-            rows.append([*best, values @ n / max(n.sum(), 1), np.log1p(n.sum())])
-        return pa.array(rows, pa.list_(pa.float64()))
-
-    return kept.select("doc_id", F.arrow_udf(read, "array<double>", F.ArrowUDFType.SCALAR)("words").alias("x"))
+def with_evidence(docs: DataFrame, counts: DataFrame, name: str = "x", most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Add the strongest words' and the text's normalised log-likelihood ratios to each row."""
+    values = gram_values(text_grams(docs), counts).checkpoint()
+    if values.count() * 16 > most_bytes:
+        return _joined_evidence(docs, values, name)
+    table = values.sort("gram").toArrow()
+    own, scores = (table[c].to_numpy() for c in ("gram", "value"))
+
+    def read(batches):
+        reader = text_reader(own, scores)
+        for texts in batches:
+            yield pa.array([x for small in range(0, len(texts), 512) for x in reader(texts.slice(small, 512))], pa.list_(pa.float64()))
+
+    return docs.withColumn(name, F.arrow_udf(read, "array<double>", F.ArrowUDFType.SCALAR_ITER)("text"))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Calibrate the score on a part kept out of the counts, then count the n-grams of all labelled documents."""
     checkpoint_dir(docs.sparkSession)
     calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
-    others = count_grams(labelled_texts(docs, labels.where(~calibrating))).checkpoint()
-    held = labelled_texts(docs, sampled(labels.where(calibrating), CALIBRATION_ROWS)).checkpoint()
-    known = evidence(held, others).join(held.select("doc_id", "label"), "doc_id").select("x", "label").toArrow()
+    # Texts stay where they are unless there are very many labels.
+    labelled = lambda some: lookup_join(docs.select("doc_id", "text"), some, ["doc_id"]).select("text", "label")
+    others = count_grams(labelled(labels.where(~calibrating))).checkpoint()
+    held = labelled(sampled(labels.where(calibrating), CALIBRATION_ROWS)).checkpoint()
+    known = with_evidence(held, others).select("x", "label").toArrow()
     x = np.array(known["x"].to_pylist(), float).reshape(-1, TOP_WORDS + 2)
     weights = fit_logistic(x, known["label"].to_numpy().astype(float))
-    return Model(count_grams(labelled_texts(docs, labels)).checkpoint(), weights)
+    return Model(count_grams(labelled(labels)).checkpoint(), weights)
 
 
 def with_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
-    """Add the probability that a text is toxic, from 0 to 1; null and empty texts are scored too."""
+    """Add the probability that a text is toxic, from 0 to 1.
+
+    Every row is kept and scored by its text alone: null and empty texts too, and
+    with a model that has seen no labels.  A column called ``name`` is replaced.
+    """
     weights = model.weights
 
     def batch(x):
         x = np.array(x.to_pylist(), float).reshape(-1, TOP_WORDS + 2)
         return pa.array(sigmoid(np.column_stack([x, np.ones(len(x))]) @ weights))
 
-    scores = evidence(docs, model.counts).select("doc_id", F.arrow_udf(batch, "double", F.ArrowUDFType.SCALAR)("x").alias(name))
-    return docs.join(scores, "doc_id")
+    probability = F.arrow_udf(batch, "double", F.ArrowUDFType.SCALAR)
+    return with_evidence(docs, model.counts, name).withColumn(name, probability(name))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

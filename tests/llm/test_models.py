@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm import quality_model, toxicity
@@ -50,7 +52,32 @@ def test_models_without_labels_still_score(spark):
     none = training_labels(rows.where("false"), "label", 4, 2)
     quality = rows.select(quality_model.quality_score(F.col("text"), quality_model.train(rows, none)).alias("s"))
     toxic = toxicity.with_toxicity(rows, toxicity.train(rows, none), "s").select("s")
-    assert all(0 <= r.s <= 1 for r in quality.union(toxic).collect())
+    scores = [r.s for r in quality.union(toxic).collect()]
+    assert len(scores) == 2 * rows.count() and all(0 <= s <= 1 for s in scores)
+
+
+def test_toxicity_keeps_repeated_rows_and_scores_them_alike_either_way(spark):
+    rows = spark.createDataFrame(
+        [(1, "bad grolk here", 0.5), (1, "fine words here", 0.5), (None, "bad grolk", 0.5), (2, None, 0.5), (3, "", 0.5), (4, "bad grolk here", 0.5), (5, "xyz " * 3000, 0.5)],
+        "doc_id long, text string, score double",
+    )
+    labels = spark.createDataFrame([(4, 1), (5, 0)], "doc_id long, label int")
+    model = toxicity.train(rows, labels)
+    found = toxicity.with_toxicity(rows, model).collect()
+    assert len(found) == 7 and {r.score for r in found if r.text == "bad grolk here"}.__len__() == 1
+    by_table, by_join = (toxicity.with_evidence(rows, model.counts, "x", most).collect() for most in (1 << 20, 0))
+    assert sorted((str(r.doc_id), r.text or "", *(round(v, 9) for v in r.x)) for r in by_table) == sorted((str(r.doc_id), r.text or "", *(round(v, 9) for v in r.x)) for r in by_join)
+
+
+def test_gram_scores_by_table_equal_all_counts_at_hand(spark):
+    rows = corpus(spark, lambda text, rng: text)
+    counts = toxicity.train(rows, rows.where("label is not null").select("doc_id", "label")).counts
+    wanted = toxicity.text_grams(rows)
+    table = counts.sort("key").toArrow()
+    own = sorted(r.gram for r in wanted.collect())
+    scores = toxicity.gram_scores(np.array(own), table["key"].to_numpy(), np.column_stack([table[c].to_numpy() for c in toxicity.COUNTS]).astype(float))
+    found = {r.gram: r.value for r in toxicity.gram_values(wanted, counts).collect()}
+    assert [found[g] for g in own] == pytest.approx(scores.tolist(), abs=1e-9)
 
 
 def test_different_grams_have_different_keys():
