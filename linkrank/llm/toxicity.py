@@ -36,6 +36,8 @@ FOLDS, HELD_OUT = 5, 0
 #: One of so many training documents is left out of the counts while the score is calibrated on it.
 CALIBRATION_FOLDS = 5
 CALIBRATION_ROWS = 20_000
+#: Texts and words that a task takes apart at once, to bound its memory.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 512, 20_000
 #: Columns of the count table.
 COUNTS = ("gram_1", "gram_0", "context_1", "context_0", "follow_1", "follow_0", "shared", "shared_context", "shared_follow")
 
@@ -45,6 +47,10 @@ class Model(NamedTuple):
     weights: np.ndarray
 
 
+def slices(rows: pa.RecordBatch | pa.Array) -> list[pa.RecordBatch | pa.Array]:
+    return [rows.slice(i, TEXTS_AT_ONCE) for i in range(0, len(rows), TEXTS_AT_ONCE)]
+
+
 def splitter():
     """Return ``split(data) -> words``: lower-cased runs of letters and digits, as bytes."""
     table = bytearray(range(256))
@@ -82,9 +88,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             words = {}
-            for text, label in zip(byte_texts(batch["text"]), batch["label"].to_pylist()):
-                for w in split(text):
-                    words.setdefault(w, [0, 0])[label] += 1
+            for part in slices(batch):
+                for text, label in zip(byte_texts(part["text"]), part["label"].to_pylist()):
+                    for w in split(text):
+                        words.setdefault(w, [0, 0])[label] += 1
             n = np.array([*words.values()], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array([*words], pa.binary()), pa.array(n[:, 0]), pa.array(n[:, 1])], ["word", "n0", "n1"])
 
@@ -178,8 +185,9 @@ def text_grams(docs: DataFrame) -> DataFrame:
 
     def read(batches):
         for batch in batches:
-            words = {w for text in byte_texts(batch["text"]) for w in split(text)}
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(longest_grams([*words])[0]))], ["gram"])
+            words = [*{w for part in slices(batch) for text in byte_texts(part["text"]) for w in split(text)}]
+            found = [np.unique(longest_grams(words[i : i + WORDS_AT_ONCE])[0]) for i in range(0, len(words), WORDS_AT_ONCE)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([np.empty(0, np.int64), *found])))], ["gram"])
 
     return docs.select("text").mapInArrow(read, "gram long").distinct()
 
@@ -248,8 +256,7 @@ def _joined_evidence(docs: DataFrame, values: DataFrame, name: str) -> DataFrame
 
     def read(batches):
         for batch in batches:
-            for small in range(0, len(batch), 512):
-                part = batch.slice(small, 512)
+            for part in slices(batch):
                 found = [Counter(split(t)) for t in byte_texts(part["text"])]
                 row = np.repeat(np.arange(len(part)), [len(c) for c in found])
                 words, n = [w for c in found for w in c], [k for c in found for k in c.values()]
@@ -283,7 +290,7 @@ def with_evidence(docs: DataFrame, counts: DataFrame, name: str = "x", most_byte
     def read(batches):
         reader = text_reader(own, scores)
         for texts in batches:
-            yield pa.array([x for small in range(0, len(texts), 512) for x in reader(texts.slice(small, 512))], pa.list_(pa.float64()))
+            yield pa.array([x for part in slices(texts) for x in reader(part)], pa.list_(pa.float64()))
 
     return docs.withColumn(name, F.arrow_udf(read, "array<double>", F.ArrowUDFType.SCALAR_ITER)("text"))
 

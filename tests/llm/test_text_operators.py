@@ -36,6 +36,12 @@ def test_jaccard_join_equals_brute_force(documents, width, percent):
         for place in rng.sample(range(150), n % 5):
             copy[place] = f"e{rng.randrange(9999)}"
         texts.append(" ".join(copy))
+    # Sets that the many copies resemble too little, some of which differ from them in the same way.
+    for n in range(60):
+        place = n % 12 * 12
+        copy = base[:place] + [f"b{n % 12}x{i if n % 4 else n * 100 + i}" for i in range(30)] + base[place + 30 :]
+        copy[(place + 90 + n) % 150] = f"e{n}"
+        texts.append(" ".join(copy))
     texts += texts[:12]
     rows = jaccard_join.similar_documents(documents(texts), width, percent).collect()
     sets = {}
