@@ -400,7 +400,7 @@ def rank_history(
     **options,
 ) -> DataFrame:
     """Every node's rank at every iteration 0..K: ``keys..., iteration, node, rank``."""
-    graph = prepare(edges, keys=keys, damping=damping, iterations=iterations, **options)
+    graph = prepare(check_edges(edges), keys=keys, damping=damping, iterations=iterations, **options)
     states = graph.history(keep=True)
     out = None
     for k, state in enumerate(states):
@@ -425,7 +425,7 @@ def rank_until_converged(
     run ``check_every`` at a time; the last two states of each stride are
     checkpointed and compared, one scalar per stride.
     """
-    graph = prepare(edges, damping=damping, iterations=max_iterations, checkpoint_every=0, **options)
+    graph = prepare(check_edges(edges), damping=damping, iterations=max_iterations, checkpoint_every=0, **options)
     session.checkpoint_dir(edges.sparkSession)
     state = graph.initial.checkpoint(eager=True)
     used = 0

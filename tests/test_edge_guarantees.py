@@ -32,6 +32,12 @@ def test_ranking_refuses_missing_ids(spark, edge):
         pagerank.pagerank(spark.createDataFrame([("a", "b"), edge], "src string, dst string")).count()
 
 
+@pytest.mark.parametrize("job", [pagerank.rank_history, pagerank.rank_until_converged])
+def test_every_ranking_refuses_missing_ids(spark, job):
+    with pytest.raises(Exception, match="non-empty"):
+        job(spark.createDataFrame([("a", "b"), (None, "b")], "src string, dst string"))
+
+
 def test_file_in_parts_and_repeated_load(spark, tmp_path):
     table = str(tmp_path / "table")
     first = lines(spark, ("2026-10-05", 1, "a\tb", "2026-10-05"))
