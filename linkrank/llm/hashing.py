@@ -14,7 +14,7 @@ SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 NON_ALNUM = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+INVERSE = pow(_BASE, -1, 1 << 64)
 _ROLES = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -48,7 +48,7 @@ class WordHasher:
 
     def __init__(self, separators: bytes, fold_case: bool = True):
         self.codes = byte_codes(separators, fold_case)
-        self.tables = (powers(1 << 12), powers(1 << 12, _INVERSE))
+        self.tables = (powers(1 << 12), powers(1 << 12, INVERSE))
 
     def __call__(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, ends (byte offsets) and hashes of the words of ``data``."""
@@ -61,7 +61,7 @@ class WordHasher:
             return starts, ends, np.empty(0, np.uint64)
         up, down = self.tables
         if len(up) < len(coded):
-            up, down = powers(len(coded) * 2), powers(len(coded) * 2, _INVERSE)
+            up, down = powers(len(coded) * 2), powers(len(coded) * 2, INVERSE)
             if len(up) <= self.KEPT:
                 self.tables = up, down
         sums = np.add.reduceat(coded * up[: len(coded)], starts)

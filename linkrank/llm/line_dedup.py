@@ -1,106 +1,190 @@
 """Remove passages of several lines that repeat across documents.
 
-From every line on, and back from every line, the shortest run of whole lines
-with ``LEAST_WORDS`` words is taken.  Such a run depends on nothing around it,
-so a repeated passage is taken apart alike wherever it stands, and its runs
-cover it from its first line to its last.  Of each run that occurs more than
-once, the copy in the smallest document id stays and the others go.
+A chunk is a run of whole lines with at least ``CHUNK_WORDS`` words.  Rolling
+hashes over the lines' hashes name the chunk that starts at each line, and of
+all chunks within the next ``PASSAGE_WORDS`` words the one with the smallest
+hash is kept.  That choice depends on nothing around these words, so it is the
+same wherever a passage stands, and every longer passage holds a kept chunk.
+
+Where a kept chunk occurs more than once, the copy in the smallest document id
+stays.  The others are followed line by line to both ends of what they have in
+common with it, compared with its bytes, and removed.  So a repeated passage
+goes whole, and where its lines first stood in several documents, each part that
+stays has at most ``PASSAGE_WORDS`` words.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import session
-from linkrank.llm.hashing import byte_texts
-
-#: Repeated passages with fewer words stay.
-LEAST_WORDS = 30
-
-
-def line_runs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends (byte offsets) of the shortest runs of lines with enough words; blank lines don't count."""
-    starts, ends, total, at = [], [], [0], 0
-    for line in data.split(b"\n"):
-        if n := len(line.split()):
-            starts.append(at)
-            ends.append(at + len(line))
-            total.append(total[-1] + n)
+from linkrank.llm.hashing import INVERSE, byte_texts, mixed, powers
+
+#: Least words in a chunk.
+CHUNK_WORDS = 30
+#: Every repeated passage with more words is found.  A single line is a chunk only if it has more.
+PASSAGE_WORDS = 50
+#: Spans are broadcast to the documents up to this size.
+BROADCAST_BYTES = 32 << 20
+
+
+def line_ranges(text: bytes) -> list[tuple[int, int]]:
+    """Byte ranges of the lines that are not blank."""
+    ranges, at = [], 0
+    for line in text.split(b"\n"):
+        if line.strip():
+            ranges.append((at, at + len(line)))
         at += len(line) + 1
-    if total[-1] < LEAST_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    total = np.array(total)
-    last = np.searchsorted(total, total[:-1] + LEAST_WORDS) - 1
-    onward = np.flatnonzero(last < len(starts))
-    back = np.flatnonzero(total[1:] >= LEAST_WORDS)
-    first = np.searchsorted(total, total[back + 1] - LEAST_WORDS, "right") - 1
-    new = last[first] != back  # the others are runs onward from their first line too
-    begin, stop = np.concatenate([onward, first[new]]), np.concatenate([last[onward], back[new]])
-    return np.array(starts)[begin], np.array(ends)[stop]
-
-
-def runs(docs: DataFrame) -> DataFrame:
-    """One row per run of lines: doc_id, byte range and a 128-bit digest of its bytes."""
+    return ranges
+
+
+def chosen_chunks(text: bytes) -> list[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """Per kept chunk: its first line, number of lines, hash, and the hashes of the lines before it (nearest first) and from it on."""
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    words = np.array([len(line.split()) for line in lines], np.int64)
+    if words.sum() <= PASSAGE_WORDS:
+        return []
+    n, total = len(lines), np.concatenate([[0], np.cumsum(words)])
+    own = np.arange(n)
+    reach = np.searchsorted(total, total[:-1] + PASSAGE_WORDS, "right")  # n + 1 if too few words follow
+    stop = np.searchsorted(total, total[:-1] + CHUNK_WORDS)
+    stop = np.where(words > PASSAGE_WORDS, own + 1, np.maximum(stop, own + 2))
+
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, n)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(n), dtype=np.uint64)])
+    rolled = mixed((sums[np.minimum(stop, n)] - sums[:-1]) * powers(n, INVERSE))
+
+    start = np.flatnonzero(reach <= n)
+    best = start.copy()
+    for step in range(1, int((reach[start] - start).max())):
+        other = np.minimum(start + step, n - 1)
+        better = (start + step < n) & (stop[other] <= reach[start]) & (rolled[other] < rolled[best])
+        best[better] = other[better]
+
+    found, signed = [], hashes.view(np.int64)
+    for at in np.unique(best).tolist():
+        before = np.searchsorted(total, total[at] - PASSAGE_WORDS)
+        after = max(stop[at], min(reach[at + 1], n) if at + 1 < n else n)
+        found.append((at, int(stop[at]) - at, int(rolled[at : at + 1].view(np.int64)[0]), signed[before:at][::-1], signed[at:after]))
+    return found
+
+
+def chunks(docs: DataFrame) -> DataFrame:
+    """The kept chunks of all texts; ``version`` tells texts with the same id apart."""
 
     def read(batches):
         for batch in batches:
             for small in range(0, len(batch), 512):
                 part = batch.slice(small, 512)
-                texts = byte_texts(part["text"])
-                found = [line_runs(t) for t in texts]
-                digests = [hashlib.blake2b(t[a:b], digest_size=16).digest() for t, (s, e) in zip(texts, found) for a, b in zip(s.tolist(), e.tolist())]
-                if digests:
-                    row = np.repeat(np.arange(len(part)), [len(s) for s, _ in found])
-                    start, end = (np.concatenate([x[i] for x in found]) for i in (0, 1))
-                    yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"].take(pa.array(row)), "start": start, "end": end, "digest": pa.array(digests, pa.binary())})
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, end long, digest binary"
-    return docs.select("doc_id", "text").mapInArrow(read, schema)
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """The runs to remove: doc_id, start, end.  Within a document, a copy that overlaps the first one stays."""
-    found = runs(docs)
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    repeated = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), first).where("n > 1").select("digest", "first")
-    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("end") - F.col("start"))
-    return found.join(repeated, "digest").where(apart).select("doc_id", "start", "end")
-
-
-def without_spans(text: Column, spans: Column) -> Column:
-    """Struct of the text that is left, and the number of words removed; spans may overlap."""
-
-    def cut(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-        out, at, removed = [], 0, 0
-        for start, end in sorted((s["start"], s["end"]) for s in spans):
-            if end > at:
-                start = max(start, at)
+                found = [(i, *chunk) for i, text in enumerate(byte_texts(part["text"])) for chunk in chosen_chunks(text)]
+                if found:
+                    row, line, n, key, before, after = zip(*found)
+                    ids = part.select(["doc_id", "version"]).take(pa.array(row))
+                    lists = [pa.array(list(x), pa.list_(pa.int64())) for x in (before, after)]
+                    yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(line, pa.int32()), pa.array(n, pa.int32()), pa.array(key, pa.int64()), *lists], ["doc_id", "version", "line", "n", "chunk", "before", "after"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(read, f"doc_id {kind}, version long, line int, n int, chunk long, before array<long>, after array<long>")
+
+
+def _equal_items(a: Column, b: Column) -> Column:
+    """How many first items two arrays share."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Ranges of lines (start, stop) that equal those ``shift`` lines earlier in text ``first_id``, ``first_version``.
+
+    Within one text a chunk that overlaps its first copy stays.
+    """
+    found = chunks(docs)
+    first = F.min(F.struct("doc_id", "version", "line", "before", "after")).alias("first")
+    repeated = found.groupBy("chunk").agg(F.count(F.lit(1)).alias("copies"), first).where("copies > 1").select("chunk", "first")
+    same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    room = F.when(same, F.col("shift") - F.col("n")).otherwise(2**31 - 1)
+    met = found.join(repeated, "chunk").withColumn("shift", F.col("line") - F.col("first.line"))
+    met = met.withColumns({"onward": _equal_items(F.col("after"), F.col("first.after")), "room": room}).where("room >= 0 and onward >= n")
+    back = F.least(_equal_items(F.col("before"), F.col("first.before")), "room")
+    texts = ["doc_id", "version", "first_id", "first_version", "shift"]
+    ranges = met.select(
+        "doc_id", "version", F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version"), "shift",
+        (F.col("line") - back).alias("start"), (F.col("line") + F.col("onward")).alias("stop"),
+    )
+    # Ranges of neighbouring chunks overlap; those that touch become one.
+    order = Window.partitionBy(*texts).orderBy("start", "stop")
+    apart = F.col("start") > F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = ranges.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("range", F.sum("apart").over(order))
+    return joined.groupBy(*texts, "range").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("range")
+
+
+def _with_ranges(docs: DataFrame, ranges: DataFrame, size: Column, how: str) -> DataFrame:
+    """Add column ``ranges`` to the texts, an array of what ``ranges`` has besides doc_id and version."""
+    columns = [c for c in ranges.columns if c not in ("doc_id", "version")]
+    grouped = ranges.groupBy("doc_id", "version").agg(F.collect_set(F.struct(*columns)).alias("ranges"))
+    small = (ranges.agg(F.sum(size + 64)).first()[0] or 0) <= BROADCAST_BYTES
+    return docs.join(F.broadcast(grouped) if small else grouped, ["doc_id", "version"], how)
+
+
+def first_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The bytes of the lines that stay, for every range in ``found``: doc_id, version, start, stop, lines."""
+
+    def batch(texts, ranges):
+        rows = []
+        for text, wanted in zip(byte_texts(texts), ranges.to_pylist()):
+            lines = [text[a:b] for a, b in line_ranges(text)]
+            rows.append([r | {"lines": b"\n".join(lines[r["start"] : r["stop"]])} for r in wanted])
+        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lines", pa.binary())])))
+
+    first = [(F.col(c) - F.col("shift")).alias(c) for c in ("start", "stop")]
+    wanted = found.select(F.col("first_id").alias("doc_id"), F.col("first_version").alias("version"), *first).distinct()
+    read = F.arrow_udf(batch, "array<struct<start:int,stop:int,lines:binary>>", F.ArrowUDFType.SCALAR)
+    texts = _with_ranges(docs, wanted, F.lit(0), "inner").dropDuplicates(["doc_id", "version"])
+    return texts.select("doc_id", "version", F.inline(read("text", "ranges")))
+
+
+def without_lines(text: Column, ranges: Column) -> Column:
+    """Struct of the text that is left and the number of words removed; only lines equal to ``lines`` go."""
+
+    def cut(text: bytes, ranges: list[dict]) -> tuple[bytes, int]:
+        lines, out, at, removed = line_ranges(text), [], 0, 0
+        for r in sorted(ranges, key=lambda r: (r["start"], r["stop"])):
+            own = lines[r["start"] : r["stop"]]
+            if own[-1][1] > at and b"\n".join(text[a:b] for a, b in own) == r["lines"]:
+                start, end = max(own[0][0], at), own[-1][1]
                 out.append(text[at:start])
                 at, removed = end + (text[end : end + 1] == b"\n"), removed + len(text[start:end].split())
         return b"".join([*out, text[at:]]), removed
 
-    def batch(texts, spans):
-        rows = [(None, 0) if t is None else cut(t, s) if s else (t, 0) for t, s in zip(texts.cast("binary").to_pylist(), spans.to_pylist())]
+    def batch(texts, ranges):
+        rows = [(None, 0) if t is None else cut(t, r) if r else (t, 0) for t, r in zip(texts.cast("binary").to_pylist(), ranges.to_pylist())]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()).cast("string"), pa.array([r[1] for r in rows], pa.int64())], ["text", "words"])
 
-    return F.arrow_udf(batch, "struct<text:string,words:long>", F.ArrowUDFType.SCALAR)(text, spans)
+    return F.arrow_udf(batch, "struct<text:string,words:long>", F.ArrowUDFType.SCALAR)(text, ranges)
 
 
 def remove_repeated_passages(docs: DataFrame, removed: str = "removed_words") -> DataFrame:
     """Documents without repeated passages, and how many words each lost in column ``removed``.
 
-    All rows and other columns stay; null and empty texts stay as they are.
-    Rows with the same id are treated as one document.
+    All rows and other columns stay, whatever their names.  Null and empty texts
+    stay as they are, and so do rows without an id, which count as no one's copy.
+    Equal rows are one document and are cut alike; different texts with the same
+    id are different documents.
     """
-    found = repeated_runs(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    joined = docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    cut = joined.withColumn("_cut", without_spans(F.col("text"), F.col("_spans")))
-    return cut.withColumn("text", F.col("_cut")["text"]).withColumn(removed, F.col("_cut")["words"]).drop("_cut", "_spans")
+    session.checkpoint_dir(docs.sparkSession)
+    whole = docs.select("doc_id", F.xxhash64("text").alias("version"), "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text", removed)], F.lit(0)).alias("others"))
+    texts = whole.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "text")
+    found = repeated_lines(texts).checkpoint()
+    copies = found.withColumns({"first_start": F.col("start") - F.col("shift"), "first_stop": F.col("stop") - F.col("shift")})
+    kept = first_copies(texts, found).toDF("first_id", "first_version", "first_start", "first_stop", "lines")
+    ranges = copies.join(kept, ["first_id", "first_version", "first_start", "first_stop"]).select("doc_id", "version", "start", "stop", "lines")
+    cut = _with_ranges(whole, ranges, F.octet_length("lines"), "left").withColumn("text", without_lines(F.col("text"), F.col("ranges")))
+    columns = [F.col("text.text").alias("text") if c == "text" else F.col("doc_id") if c == "doc_id" else F.col("others")[c].alias(c) for c in docs.columns if c != removed]
+    return cut.select(*columns, F.col("text.words").alias(removed))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

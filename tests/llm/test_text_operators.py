@@ -239,3 +239,46 @@ def test_a_candidate_does_not_complete_itself():
 
 def test_secret_columns_of_odd_rows(documents):
     assert [r.secrets for r in credentials.find_secrets(documents(ODD)).collect()][:5] == [[]] * 5
+
+
+def test_short_repeats_and_single_lines_stay(spark):
+    rng = random.Random(11)
+    line = lambda n: " ".join(words(rng, n, 10**6))
+    single, pair, passage = line(45), [line(9), line(8)], [line(20), line(4), line(30)]
+    texts = ["\n".join([line(20), single, line(20), *pair, line(40), *passage, line(3)]) for _ in range(3)]
+    rows = [(i, t, i, "x") for i, t in enumerate([*texts, None, ""])] + [(None, texts[0], 9, "y"), (2, texts[2], 2, "x"), (2, "other\n" + texts[2], 7, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ranges int, version string")
+    got = line_dedup.remove_repeated_passages(docs).collect()
+    left = lambda t: t.replace("\n".join(passage) + "\n", "")
+    of = lambda i: sorted((r.text or "", r.ranges, r.version) for r in got if r.doc_id == i)
+    assert of(0) == [(texts[0], 0, "x")] and of(None) == [(texts[0], 9, "y")]
+    assert of(1) == [(left(texts[1]), 1, "x")] and of(3) == [("", 3, "x")]
+    assert sum(single in (r.text or "") and "\n".join(pair) in r.text for r in got) >= 5
+    assert len(got) == len(rows) and sum(passage[2] in (r.text or "") for r in got) == 2
+
+
+def test_what_stays_of_repeated_text_is_short(documents):
+    """No stretch of lines with more than 50 words is left twice, however copies were changed."""
+    rng = random.Random(12)
+    pool = [" ".join(words(rng, rng.choice([1, 3, 8, 15, 28, 60]), 10**6)) for _ in range(60)]
+    texts = []
+    for _ in range(40):
+        at = rng.randrange(50)
+        lines = pool[at : at + rng.randrange(2, 12)]
+        lines[rng.randrange(len(lines))] = " ".join(words(rng, 6, 10**6))
+        texts.append("\n".join([" ".join(words(rng, 5, 10**6)), *lines, "", " ".join(words(rng, 7, 10**6))]))
+    left = {r.doc_id: [x for x in r.text.split("\n") if x] for r in line_dedup.remove_repeated_passages(documents(texts)).collect()}
+    original = {i: "\n".join(x for x in t.split("\n") if x) for i, t in enumerate(texts, 1)}
+    seen = Counter()
+    for i, lines in left.items():
+        runs = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = "\n".join(lines[a:b])
+                if len(run.split()) > 50 and run in original[i]:
+                    runs.add(run)
+                    break
+        seen.update(runs)
+    assert seen and max(seen.values()) == 1
+    everything = {x for lines in left.values() for x in lines}
+    assert everything == {x for t in texts for x in t.split("\n") if x}
