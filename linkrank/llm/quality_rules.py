@@ -15,8 +15,6 @@ from linkrank.session import load_table
 
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: A text may have 2**POSITION_BITS words.
-POSITION_BITS = 25
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to a in is it that for with was as on are be this by from or "
@@ -53,23 +51,23 @@ def _repeated_words(words: Column) -> Column:
     """Words lying in a 3-word window that occurs at least twice in the text.
 
     Texts whose window hashes are all different are done at once.  In others
-    each window becomes one long, hash bits above its position, so equal
-    windows are neighbours after a plain sort of longs.
+    windows are sorted by hash and position, so equal ones become neighbours,
+    and neighbours with the same hash are compared word by word.
     """
     n = F.size(words)
     triples = F.arrays_zip(words.alias("a"), F.slice(words, 2, n).alias("b"), F.slice(words, 3, n).alias("c"))
     hashes = F.slice(F.transform(triples, lambda x: F.xxhash64(x)), 1, F.greatest(n - 2, F.lit(0)))
 
-    def again(w: Column) -> Column:
-        return F.filter(w, lambda x, k: F.shiftright(x.bitwiseXOR(F.get(w, k - 1)), POSITION_BITS).eqNullSafe(0) | F.shiftright(x.bitwiseXOR(F.get(w, k + 1)), POSITION_BITS).eqNullSafe(0))
+    def equal(x: Column, y: Column) -> Column:
+        window = lambda z: F.slice(words, z["at"] + 1, 3)
+        return F.coalesce((x["hash"] == y["hash"]) & (window(x) == window(y)), F.lit(False))
 
-    def covered(x: Column) -> Column:
-        i = x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
-        return F.array(i, i + 1, i + 2)
+    def again(w: Column) -> Column:
+        return F.filter(w, lambda x, k: equal(x, F.get(w, k - 1)) | equal(x, F.get(w, k + 1)))
 
     def count(h: Column) -> Column:
-        packed = F.sort_array(F.transform(h, lambda x, i: F.shiftleft(x, POSITION_BITS).bitwiseOR(i.cast("long"))))
-        hit = F.size(F.array_distinct(F.flatten(F.transform(_bind(packed, again), covered))))
+        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
+        hit = F.size(F.array_distinct(F.flatten(F.transform(_bind(placed, again), lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
         return F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(hit)
 
     return _bind(hashes, count)
