@@ -28,8 +28,6 @@ from linkrank.llm.hashing import INVERSE, byte_texts, mixed, powers
 CHUNK_WORDS = 30
 #: Every repeated passage with more words is found.  A single line is a chunk only if it has more.
 PASSAGE_WORDS = 50
-#: Spans are broadcast to the documents up to this size.
-BROADCAST_BYTES = 32 << 20
 
 
 def line_ranges(text: bytes) -> list[tuple[int, int]]:
@@ -122,33 +120,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.groupBy(*texts, "range").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("range")
 
 
-def _with_ranges(docs: DataFrame, ranges: DataFrame, size: Column, how: str) -> DataFrame:
-    """Add column ``ranges`` to the texts, an array of what ``ranges`` has besides doc_id and version."""
+def _with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add column ``ranges`` to the rows, an array of what ``ranges`` has besides doc_id and version."""
     columns = [c for c in ranges.columns if c not in ("doc_id", "version")]
     grouped = ranges.groupBy("doc_id", "version").agg(F.collect_set(F.struct(*columns)).alias("ranges"))
-    small = (ranges.agg(F.sum(size + 64)).first()[0] or 0) <= BROADCAST_BYTES
-    return docs.join(F.broadcast(grouped) if small else grouped, ["doc_id", "version"], how)
+    return rows.join(grouped, ["doc_id", "version"], "left")
 
 
-def first_copies(docs: DataFrame, found: DataFrame) -> DataFrame:
+def first_copies(rows: DataFrame, found: DataFrame) -> DataFrame:
     """The bytes of the lines that stay, for every range in ``found``: doc_id, version, start, stop, lines."""
 
-    def batch(texts, ranges):
+    def batch(whole, ranges):
         rows = []
-        for text, wanted in zip(byte_texts(texts), ranges.to_pylist()):
-            lines = [text[a:b] for a, b in line_ranges(text)]
-            rows.append([r | {"lines": b"\n".join(lines[r["start"] : r["stop"]])} for r in wanted])
+        for text, wanted in zip(byte_texts(whole.field("text")), ranges.to_pylist()):
+            lines = [text[a:b] for a, b in line_ranges(text)] if wanted else []
+            rows.append([r | {"lines": b"\n".join(lines[r["start"] : r["stop"]])} for r in wanted or []])
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lines", pa.binary())])))
 
     first = [(F.col(c) - F.col("shift")).alias(c) for c in ("start", "stop")]
     wanted = found.select(F.col("first_id").alias("doc_id"), F.col("first_version").alias("version"), *first).distinct()
     read = F.arrow_udf(batch, "array<struct<start:int,stop:int,lines:binary>>", F.ArrowUDFType.SCALAR)
-    texts = _with_ranges(docs, wanted, F.lit(0), "inner").dropDuplicates(["doc_id", "version"])
-    return texts.select("doc_id", "version", F.inline(read("text", "ranges")))
+    return _with_ranges(rows, wanted).select("doc_id", "version", F.inline(read("whole", "ranges")))
 
 
-def without_lines(text: Column, ranges: Column) -> Column:
-    """Struct of the text that is left and the number of words removed; only lines equal to ``lines`` go."""
+def without_lines(whole: Column, ranges: Column) -> Column:
+    """Struct of what is left of a row's text and the number of words removed; only lines equal to ``lines`` go."""
 
     def cut(text: bytes, ranges: list[dict]) -> tuple[bytes, int]:
         lines, out, at, removed = line_ranges(text), [], 0, 0
@@ -160,11 +156,12 @@ def without_lines(text: Column, ranges: Column) -> Column:
                 at, removed = end + (text[end : end + 1] == b"\n"), removed + len(text[start:end].split())
         return b"".join([*out, text[at:]]), removed
 
-    def batch(texts, ranges):
-        rows = [(None, 0) if t is None else cut(t, r) if r else (t, 0) for t, r in zip(texts.cast("binary").to_pylist(), ranges.to_pylist())]
+    def batch(whole, ranges):
+        texts = whole.field("text").cast("binary").to_pylist()
+        rows = [(None, 0) if t is None else cut(t, r) if r else (t, 0) for t, r in zip(texts, ranges.to_pylist())]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.binary()).cast("string"), pa.array([r[1] for r in rows], pa.int64())], ["text", "words"])
 
-    return F.arrow_udf(batch, "struct<text:string,words:long>", F.ArrowUDFType.SCALAR)(text, ranges)
+    return F.arrow_udf(batch, "struct<text:string,words:long>", F.ArrowUDFType.SCALAR)(whole, ranges)
 
 
 def remove_repeated_passages(docs: DataFrame, removed: str = "removed_words") -> DataFrame:
@@ -176,15 +173,19 @@ def remove_repeated_passages(docs: DataFrame, removed: str = "removed_words") ->
     id are different documents.
     """
     session.checkpoint_dir(docs.sparkSession)
-    whole = docs.select("doc_id", F.xxhash64("text").alias("version"), "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text", removed)], F.lit(0)).alias("others"))
-    texts = whole.where(F.col("doc_id").isNotNull()).select("doc_id", "version", "text")
-    found = repeated_lines(texts).checkpoint()
+    version = F.xxhash64("text").alias("version")
+    found = repeated_lines(docs.where("doc_id is not null").select("doc_id", version, "text")).checkpoint()
+    # Both uses of ``rows`` join whole rows, and null-safe keys let no filter into one of
+    # them alone, so Spark shuffles the texts once for the two.
+    rows = docs.select("doc_id", version, F.struct(*[c for c in docs.columns if c not in ("doc_id", removed)]).alias("whole"))
     copies = found.withColumns({"first_start": F.col("start") - F.col("shift"), "first_stop": F.col("stop") - F.col("shift")})
-    kept = first_copies(texts, found).toDF("first_id", "first_version", "first_start", "first_stop", "lines")
-    ranges = copies.join(kept, ["first_id", "first_version", "first_start", "first_stop"]).select("doc_id", "version", "start", "stop", "lines")
-    cut = _with_ranges(whole, ranges, F.octet_length("lines"), "left").withColumn("text", without_lines(F.col("text"), F.col("ranges")))
-    columns = [F.col("text.text").alias("text") if c == "text" else F.col("doc_id") if c == "doc_id" else F.col("others")[c].alias(c) for c in docs.columns if c != removed]
-    return cut.select(*columns, F.col("text.words").alias(removed))
+    kept = first_copies(rows, found).toDF("kept_id", "kept_version", "kept_start", "kept_stop", "lines")
+    same = [F.col(f"first_{c}").eqNullSafe(F.col(f"kept_{c}")) for c in ("id", "version", "start", "stop")]
+    ranges = copies.join(kept, same).select("doc_id", "version", "start", "stop", "lines")
+    cut = _with_ranges(rows, ranges).withColumn("cut", without_lines(F.col("whole"), F.col("ranges")))
+    source = {"doc_id": F.col("doc_id"), "text": F.col("cut")["text"].alias("text")}
+    columns = [source.get(c, F.col("whole")[c].alias(c)) for c in docs.columns if c != removed]
+    return cut.select(*columns, F.col("cut")["words"].alias(removed))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
