@@ -56,6 +56,16 @@ def test_jaccard_join_equals_brute_force(documents, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("size", [0, 1, 30, 5000])
+def test_sketches_differ_in_no_more_places_than_their_sets(size):
+    random = np.random.default_rng(size)
+    shared, left, right = (np.unique(random.integers(0, 2**64, n, np.uint64)) for n in (size, size // 9, size // 7))
+    a, b = np.union1d(shared, left), np.union1d(shared, right)
+    places = int(np.bitwise_count(jaccard_join.sketch(a) ^ jaccard_join.sketch(b)).sum())
+    apart = len(np.setxor1d(a, b))
+    assert places <= apart and (places - apart) % 2 == 0 and len(jaccard_join.sketch(a)) == jaccard_join.SKETCH_WORDS
+
+
 def test_pipeline_drops_a_copy_with_a_block_of_new_text(spark, documents):
     rng = random.Random(6)
     base = words(rng, 200, 10**6)
