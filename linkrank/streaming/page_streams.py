@@ -76,11 +76,13 @@ def stream_site_daily_links(
         prior = common.latest_version(spark, marks_root, before=batch_id)
         carried = prior.first()[0] if prior is not None else None
         micros = F.unix_micros("crawled")
-        # One micro-batch is bounded, so its arrival order is one window.
-        order = Window.orderBy("ingested", "link_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen_max = F.max(micros).over(order)
-        if carried is not None:
-            seen_max = F.greatest(F.coalesce(seen_max, F.lit(carried)), F.lit(carried))
+        # The largest time before a row: of its own hour so far, and of the hours before it.
+        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("hour", F.coalesce(F.floor(F.unix_micros("ingested") / HOUR_MICROS), F.lit(0))).persist()
+        hours = rows.groupBy("hour").agg(F.max(micros).alias("most")).select("hour", F.max("most").over(earlier.orderBy("hour")).alias("before"))
+        rows = rows.join(F.broadcast(hours), "hour")
+        in_hour = F.max(micros).over(earlier.partitionBy("hour").orderBy("ingested", "link_id"))
+        seen_max = F.greatest(in_hour, F.col("before"), F.lit(carried).cast("bigint"))
         decided = rows.withColumn(
             "late", F.coalesce(micros < seen_max - F.lit(DAY_MICROS), F.lit(False))
         ).withColumn("day", F.date_from_unix_date(F.floor(micros / F.lit(DAY_MICROS)).cast("int")))
