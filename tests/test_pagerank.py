@@ -156,3 +156,10 @@ def test_converged_ranks_are_a_fixed_point(spark):
     recv[""] += r["D"] + r[""]
     for n in r:
         assert math.isclose(r[n], 0.85 * recv[n] + 0.15, rel_tol=1e-9)
+
+
+def test_ranks_settle_before_the_damping_alone_would_let_them(spark):
+    ranks, used = pr.rank_until_converged(edges(spark, [("A", "A"), ("B", "A")]), 0.85)
+    r = {row["node"]: row["rank"] for row in ranks.collect()}
+    assert used <= 50  # each update leaves 0.85 of what is missing, which takes 90
+    assert math.isclose(r["A"], 0.85 * (r["A"] + r["B"]) + 0.15, rel_tol=1e-6)
