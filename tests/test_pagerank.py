@@ -163,3 +163,11 @@ def test_ranks_settle_before_the_damping_alone_would_let_them(spark):
     r = {row["node"]: row["rank"] for row in ranks.collect()}
     assert used <= 50  # each update leaves 0.85 of what is missing, which takes 90
     assert math.isclose(r["A"], 0.85 * (r["A"] + r["B"]) + 0.15, rel_tol=1e-6)
+
+
+def test_an_update_of_a_large_graph_reads_no_node_table(spark):
+    star = edges(spark, [("h", f"t{i}") for i in range(9)] + [("t1", "h"), ("t2", "t1"), ("t2", "t1")])
+    want = {r.node: r.rank for r in pr.pagerank(star, iterations=3).collect()}
+    large = pr.prepare(star, iterations=3, hub_edges=2, broadcast_nodes=0)
+    large.nodes = None
+    assert_close({r.node: r.rank for r in large.ranks().collect()}, want)
