@@ -41,7 +41,24 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def text_encoder(path: str, kept: int = 300_000):
+class KnownPieces(dict):
+    """Ids of a space and the piece after it, for up to ``kept`` pieces.
+
+    Nothing in it refers back to it, so a worker gets its memory back, and that of the
+    vocabulary, as soon as a task ends.
+    """
+
+    def __init__(self, ids_of, kept: int):
+        self.ids_of, self.kept = ids_of, kept
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > self.kept:
+            self.clear()
+        self[piece] = ids = array("I", self.ids_of(" " + piece)).tobytes()
+        return ids
+
+
+def text_encoder(path: str, kept: int = 100_000):
     """Return ``encode(text) -> ids`` as little-endian 32-bit integers in bytes.
 
     No token spans the start of a single space between two characters that are
@@ -56,14 +73,7 @@ def text_encoder(path: str, kept: int = 300_000):
     other_space = re.compile(r"[^\S \n]")  # a text without it or two spaces in a row is cut the same, but faster, at every space
     end_of_text = array("I", [END_OF_TEXT_ID]).tobytes()
 
-    class Known(dict):
-        def __missing__(self, piece: str) -> bytes:
-            if len(self) > kept:
-                self.clear()
-            self[piece] = ids = array("I", ids_of(" " + piece)).tobytes()
-            return ids
-
-    known = Known()
+    known = KnownPieces(ids_of, kept)
 
     def encode_plain(text: str) -> bytes:
         apart = "  " in text or " \n" in text or "\n " in text or other_space.search(text)

@@ -1,7 +1,9 @@
 """Corpus operators against brute force, exact round trips and odd rows (null, empty, repeated)."""
 
+import gc
 import random
 import re
+import weakref
 from collections import Counter
 from itertools import combinations
 
@@ -162,6 +164,19 @@ def test_ids_equal_the_published_tokenizer(rank_file):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text).ids
 
 
+def test_an_encoder_is_freed_with_its_last_use(rank_file):
+    gc.collect()
+    gc.disable()
+    try:
+        encode = packing.text_encoder(rank_file)
+        encode("some words")
+        held = [weakref.ref(o) for o in gc.get_objects() if type(o).__name__ == "Encoding"]
+        del encode
+        assert held and not any(ref() for ref in held)
+    finally:
+        gc.enable()
+
+
 def test_best_fit_closes_the_fullest():
     place = packing.best_fit(capacity=10, most_open=2)
     assert [place(n) for n in (6, 7, 8, 3, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0), (2, 8)]
