@@ -58,6 +58,16 @@ def test_jaccard_join_equals_brute_force(documents, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sets_that_share_a_difference_only_pair_up_if_they_can_be_linked(spark):
+    random = np.random.default_rng(5)
+    sets = [np.append(random.integers(2, 2**63, 200, dtype=np.uint64), np.uint64(1)) for _ in range(12)]
+    sets[11] = np.append(sets[10][1:], np.uint64(0))
+    rows = [(0, b, len(own), jaccard_join.sketch(own).tolist(), False, [1]) for b, own in enumerate(sets, 1)]
+    compared = spark.createDataFrame(rows, "a long, b long, n long, sketch array<long>, linked boolean, differences array<long>")
+    pairs = jaccard_join.pairs_by_differences(compared, spark.createDataFrame([], "a long, b long"), 80)
+    assert [tuple(r) for r in pairs.collect()] == [(11, 12)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 30, 5000])
 def test_sketches_differ_in_no_more_places_than_their_sets(size):
     random = np.random.default_rng(size)
